@@ -41,3 +41,30 @@ def nearest_rank(df: DataFrame, rank_keys: Sequence[str], value: str, fraction:
     frac = F.lit(Decimal(str(fraction)))
     target = F.ceil(frac * F.count(F.lit(1)).over(w_all))
     return df.withColumn(out, F.when(F.row_number().over(w_order) == target, F.col(value)))
+
+
+def nearest_rank_by_counts(df: DataFrame, group_keys: Sequence[str], value: str,
+                           fractions: dict, extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """Exact nearest-rank percentiles that scale to groups of any size.
+
+    Rows are first counted per group and distinct value (a partial aggregation,
+    so a hot group is collapsed on the map side); the running count over the
+    distinct values then locates rank ``ceil(f * n)`` for every fraction. The
+    window sees one row per distinct value, never the raw rows of a group.
+
+    ``fractions`` maps an output column to a fraction. Also returns ``n_obs``.
+    ``extra_aggs`` are computed over the per-value counts (column ``_c``).
+    """
+    counted = df.groupBy(*group_keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w_run = (Window.partitionBy(*group_keys).orderBy(F.col(value).asc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w_all = Window.partitionBy(*group_keys)
+    running = (counted.withColumn("_cum", F.sum("_c").over(w_run))
+               .withColumn("_n", F.sum("_c").over(w_all)))
+    aggs = []
+    for name, fraction in fractions.items():
+        target = F.ceil(F.lit(Decimal(str(fraction))) * F.col("_n"))
+        hit = (F.col("_cum") - F.col("_c") < target) & (target <= F.col("_cum"))
+        aggs.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return running.groupBy(*group_keys).agg(
+        *aggs, F.sum("_c").cast("bigint").alias("n_obs"), *extra_aggs)

@@ -46,7 +46,7 @@ def _with_time_text(raw: DataFrame) -> DataFrame:
 _TYPED_TEXT_FIELDS = ("latitude", "longitude", "last_update", "avg_value", "min_value", "max_value")
 
 
-def typed_from_text(text: DataFrame, keep_text: bool = False) -> DataFrame:
+def typed_from_text(text: DataFrame, keep_text: bool = False, carry: tuple = ()) -> DataFrame:
     """Apply the staging casts to extracted field texts.
 
     With ``keep_text`` the source texts of the typed fields are kept as
@@ -63,7 +63,7 @@ def typed_from_text(text: DataFrame, keep_text: bool = False) -> DataFrame:
         safe_value(F.col("avg_value")).alias("avg_value"),
         safe_value(F.col("min_value")).alias("min_value"),
         safe_value(F.col("max_value")).alias("max_value"),
-        *extra,
+        *extra, *carry,
     )
 
 
@@ -78,8 +78,11 @@ def staged_readings(raw: DataFrame) -> DataFrame:
     return typed_from_text(extract_fields(_with_time_text(raw), keep=keep, exact=False))
 
 
-def staged_with_text(raw: DataFrame) -> DataFrame:
-    """Staged columns plus the source texts of the typed fields (``<field>_text``)."""
-    keep = ("record_hash", "ingested_at", "_time_text")
+def staged_with_text(raw: DataFrame, carry: tuple = ()) -> DataFrame:
+    """Staged columns plus the source texts of the typed fields (``<field>_text``).
+
+    ``carry`` names further columns of ``raw`` to pass through unchanged.
+    """
+    keep = ("record_hash", "ingested_at", "_time_text", *carry)
     return typed_from_text(extract_fields(_with_time_text(raw), keep=keep, exact=False),
-                           keep_text=True)
+                           keep_text=True, carry=carry)
