@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,10 +67,12 @@ def exact_mean_of(total: Column, n: Column, in_scale: int = 4, out_scale: int =
     shift = 10 ** (out_scale - in_scale)
     units = (F.abs(total) * F.lit(10 ** in_scale)).cast("decimal(38,0)") * F.lit(shift)
     two_n = F.lit(2) * n
-    q = F.floor((F.lit(2) * units + n) / two_n).cast("decimal(38,0)")
+    q = F.floor((F.lit(2) * units + n) / two_n).cast("decimal(20,0)")
     signed = F.when(total < 0, -q).otherwise(q)
     out = MEAN if (in_scale, out_scale) == (4, 8) else f"decimal(38,{out_scale})"
-    return F.when(n > 0, (signed / F.lit(10 ** out_scale)).cast(out))
+    # A narrow step keeps the product's scale: decimal(20,0) * decimal(9,8).
+    step = F.lit(Decimal(1).scaleb(-out_scale)).cast(f"decimal({out_scale + 1},{out_scale})")
+    return F.when(n > 0, (signed * step).cast(out))
 
 
 def round_half_away(col: Column, scale: int, type_: str) -> Column:

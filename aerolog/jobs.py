@@ -304,3 +304,102 @@ def daily_change(spark: SparkSession, folder: str) -> DataFrame:
 def city_rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day trailing mean per city and pollutant."""
     return dash.city_rolling_mean(_fact(spark, folder))
+
+
+# ------------------------------------------------------------ pages and landing
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "api_pages")
+
+
+def unnest_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record element of every successful page."""
+    from aerolog.sources.pages import unnest_page_records as unnest
+    return unnest(_pages(spark, folder))
+
+
+def paged_page_scan(spark: SparkSession, folder: str, max_pages: int | None = None) -> DataFrame:
+    """Records read by paging through each poll until an empty page."""
+    from aerolog.sources.pages import paged_records
+    records, _ = paged_records(_pages(spark, folder), max_pages)
+    return records
+
+
+def failed_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls whose scan reached an error page."""
+    from aerolog.sources.pages import paged_records
+    _, polls = paged_records(_pages(spark, folder))
+    return polls.where("failed").select("poll_id")
+
+
+def filtered_poll_scan(spark: SparkSession, folder: str, filters: dict | None = None) -> DataFrame:
+    """Scanned records equal to given field values (default: the hot city's state).
+
+    Without explicit filters the job filters on the state of the city with
+    the most landed rows, found by an aggregate over the raw log.
+    """
+    from pyspark.sql import functions as F
+
+    from aerolog.functions.json_fields import field_text, parse_record
+    from aerolog.sources.pages import paged_records, record_matches
+    if not filters:
+        top = (_raw(spark, folder).select(field_text(parse_record("record"), "state").alias("s"))
+               .where(F.col("s").isNotNull()).groupBy("s").count()
+               .orderBy(F.desc("count"), "s").first())
+        filters = {"state": top["s"]} if top else {"state": ""}
+    records, _ = paged_records(_pages(spark, folder))
+    return records.where(record_matches(F.col("record"), filters))
+
+
+def record_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing fingerprint of every record element of every successful page."""
+    from aerolog.functions.fingerprint import record_fingerprint as fp
+    from aerolog.sources.pages import unnest_page_records as unnest
+    return unnest(_pages(spark, folder)).select("page_id", "position",
+                                                fp("record").alias("record_hash"))
+
+
+def records_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows packed back into JSON payload text."""
+    from aerolog.functions.payload import staged_payload
+    return staged_payload(_staged(spark, folder))
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates of all polls that landing would append."""
+    from aerolog.plans.landing import insert_if_absent as plan
+    return plan(_pages(spark, folder), _raw(spark, folder))
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll: records fetched, rows landing would insert, failure."""
+    from aerolog.plans.landing import ingest_counts as plan
+    return plan(_pages(spark, folder), _raw(spark, folder))
+
+
+def newest_poll(pages: DataFrame) -> int | None:
+    """The newest poll id in a page table (one scalar aggregate)."""
+    from pyspark.sql import functions as F
+    return pages.agg(F.max("poll_id")).first()[0]
+
+
+def land_poll_pages(spark: SparkSession, folder: str, poll_id: int | None = None,
+                    batch_time=None) -> DataFrame:
+    """Land one poll (default: the newest) into a raw log built on the given one.
+
+    The log's history is the input table, read in place; appended rows go to
+    a fresh folder. Returns the appended rows; a failed poll appends nothing.
+    """
+    from aerolog.plans.landing import PollFailed, land_poll
+    from aerolog.schemas import RAW
+    from aerolog.tables import RawLog, table_path
+    pages = _pages(spark, folder)
+    poll_id = newest_poll(pages) if poll_id is None else poll_id
+    log = RawLog(spark, [table_path(folder, "raw_observations")], work_dir(spark, "raw-log"))
+    try:
+        rows = land_poll(pages, log.read(), poll_id, batch_time)
+    except PollFailed:
+        return spark.createDataFrame([], RAW)
+    log.append(rows)
+    appended = log.appended()
+    return appended if appended is not None else spark.createDataFrame([], RAW)

@@ -41,7 +41,8 @@ class RawLog:
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
 
-    def _appended(self) -> DataFrame | None:
+    def appended(self) -> DataFrame | None:
+        """Rows appended to this log so far (None when there are none)."""
         if not self.append_dir:
             return None
         jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.append_dir)
@@ -63,7 +64,7 @@ class RawLog:
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields])
             for p in self.base_paths
         ]
-        appended = self._appended()
+        appended = self.appended()
         if appended is not None:
             parts.append(appended)
         if not parts:
