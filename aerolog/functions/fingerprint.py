@@ -11,10 +11,11 @@ value under those names keeps its fingerprint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolog.functions.json_fields import field_variant, is_object, parse_record
+from aerolog.operators.fence import fence
 
 # The nine fields the fingerprint covers, in the sorted order they are written.
 FINGERPRINT_FIELDS = (
@@ -31,42 +32,44 @@ def _lower_hex_escapes(text: Column) -> Column:
     return F.when(text.rlike(r"\\u00[01][A-F]"), out).otherwise(text)
 
 
-def _shortest_number(json_text: Column, kind: Column) -> Column:
-    """Shortest round-trip form of a JSON number given its VARIANT rendering."""
-    # Decimals print without a trailing fraction when integral (12.0 -> "12").
-    decimal = F.when(json_text.contains("."), json_text).otherwise(F.concat(json_text, F.lit(".0")))
-    # Doubles print in Java form ("1.0E-5"); rewrite to "1e-05" style, or plain
-    # notation when the exponent lies in [-4, 16).
-    sci = r"^(-?)([0-9])(?:\.([0-9]*?))?0*E(-?)([0-9]+)$"
-    exponent = F.regexp_extract(json_text, sci, 5).cast("int") * F.when(
-        F.regexp_extract(json_text, sci, 4) == "-", -1).otherwise(1)
-    mantissa = F.concat(
-        F.regexp_extract(json_text, sci, 1), F.regexp_extract(json_text, sci, 2),
-        F.when(F.regexp_extract(json_text, sci, 3) != "",
-               F.concat(F.lit("."), F.regexp_extract(json_text, sci, 3))).otherwise(F.lit("")))
-    python_sci = F.concat(
-        mantissa, F.lit("e"), F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"))
-    plain = json_text.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", ".0")
-    double = (F.when(~json_text.rlike(sci), json_text)
-              .when((exponent >= -4) & (exponent < 16) & plain.isNotNull(), plain)
-              .otherwise(python_sci))
-    return (F.when(kind.startswith("DECIMAL"), decimal)
-            .when(kind == "DOUBLE", double)
-            .otherwise(json_text))
+def _python_double(js: Column) -> Column:
+    """Rewrite a Java double rendering in the shortest-repr style of Python.
+
+    Java prints plain digits for 1e-3 <= |x| < 1e7, which Python prints the
+    same way. Otherwise Java uses ``d.dddE[-]x``: Python writes exponents
+    from -4 to 15 as plain digits and the rest as ``d.ddde[+-]xx``.
+    """
+    exponent = F.regexp_extract(js, r"E(-?[0-9]+)$", 1).cast("int")
+    plain = F.regexp_replace(js.try_cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
+    plain = F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit(".0")))
+    sci = F.regexp_replace(js, r"\.0E", "E")
+    sci = F.regexp_replace(sci, r"E(-?)([0-9])$", "E$10$2")
+    sci = F.regexp_replace(F.regexp_replace(sci, "E-", "e-"), "E", "e+")
+    return (F.when(exponent.isNull(), js)
+            .when((exponent >= -4) & (exponent < 16), plain)
+            .otherwise(sci))
 
 
 def canonical_value(v: Column, key: str) -> Column:
     """JSON text of one fingerprint field: ``null`` when absent or JSON null."""
-    fv = field_variant(v, key)
+    return _canonical_from(field_variant(v, key))
+
+
+def _canonical_from(fv: Column) -> Column:
+    """JSON text of a field's VARIANT value (``null`` for SQL or JSON null).
+
+    Strings, booleans and integers render as the VARIANT writes them. A
+    decimal written without a fraction gets ``.0`` back (Python floats keep
+    one), and doubles are rewritten to Python's shortest form.
+    """
     js = F.to_json(fv)
-    first = F.substring(js, 1, 1)
-    is_number = first.rlike(r"[-0-9]")
-    value = (F.when(fv.isNull(), F.lit("null"))
-             .when(is_number, _shortest_number(js, F.schema_of_variant(fv)))
-             .otherwise(js))
-    return value
+    kind = F.schema_of_variant(fv)
+    numeric = F.substring(js, 1, 1).rlike(r"[-0-9]")
+    return (F.when(fv.isNull(), F.lit("null"))
+            .when(~numeric, js)
+            .when(kind.startswith("DECIMAL") & ~js.contains("."), F.concat(js, F.lit(".0")))
+            .when(kind == "DOUBLE", _python_double(js))
+            .otherwise(js))
 
 
 def fingerprint_text(v: Column, record: Column | None = None) -> Column:
@@ -89,3 +92,24 @@ def record_fingerprint(record: Column | str) -> Column:
 def fingerprint_of_parsed(v: Column, record: Column | None = None) -> Column:
     """SHA-256 hex fingerprint of an already parsed record VARIANT."""
     return F.sha2(fingerprint_text(v, record), 256)
+
+
+def with_fingerprint(df: DataFrame, record: str = "record", out: str = "record_hash") -> DataFrame:
+    """Add the fingerprint of a JSON text column, computed once per row.
+
+    The parse, the per-field renderings and the hash are separate projections,
+    and a fence keeps later filters and join keys from re-evaluating them.
+    """
+    cols = [c for c in df.columns if c != out]
+    parsed = df.select(*cols, parse_record(F.col(record)).alias("_fp_v"))
+    fields = parsed.select(*cols, "_fp_v", *[
+        field_variant(F.col("_fp_v"), k).alias(f"_fp_{i}") for i, k in enumerate(FINGERPRINT_FIELDS)])
+    texts = fields.select(*cols, "_fp_v", *[
+        _canonical_from(F.col(f"_fp_{i}")).alias(f"_fp_{i}") for i in range(len(FINGERPRINT_FIELDS))])
+    parts = []
+    for i, key in enumerate(FINGERPRINT_FIELDS):
+        parts.append(F.lit(("{" if i == 0 else ", ") + f'"{key}": '))
+        parts.append(F.col(f"_fp_{i}"))
+    parts.append(F.lit("}"))
+    text = F.when(is_object(F.col("_fp_v"), F.col(record)), _lower_hex_escapes(F.concat(*parts)))
+    return fence(texts.select(*cols, F.sha2(text, 256).alias(out)))

@@ -353,10 +353,10 @@ def filtered_poll_scan(spark: SparkSession, folder: str, filters: dict | None =
 
 def record_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Landing fingerprint of every record element of every successful page."""
-    from aerolog.functions.fingerprint import record_fingerprint as fp
+    from aerolog.functions.fingerprint import with_fingerprint
     from aerolog.sources.pages import unnest_page_records as unnest
-    return unnest(_pages(spark, folder)).select("page_id", "position",
-                                                fp("record").alias("record_hash"))
+    return with_fingerprint(unnest(_pages(spark, folder))).select(
+        "page_id", "position", "record_hash")
 
 
 def records_to_json(spark: SparkSession, folder: str) -> DataFrame:

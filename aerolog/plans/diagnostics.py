@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.functions.fingerprint import record_fingerprint
+from aerolog.functions.fingerprint import with_fingerprint
 from aerolog.operators.checks import accepted_values_failures, check_summary, not_null_failures
 from aerolog.operators.ranking import nearest_rank_by_counts
 from aerolog.plans.staging import staged_with_text
@@ -63,9 +63,10 @@ def value_range_violations(fact: DataFrame) -> DataFrame:
 
 def verify_record_hashes(raw: DataFrame) -> DataFrame:
     """Raw rows whose stored fingerprint differs from their record's."""
-    computed = raw.select("record_hash", "ingested_at",
-                          record_fingerprint("record").alias("computed_hash"))
-    return computed.where(~F.col("record_hash").eqNullSafe(F.col("computed_hash")))
+    computed = with_fingerprint(raw.select("record_hash", "ingested_at", "record"),
+                                out="computed_hash")
+    return (computed.where(~F.col("record_hash").eqNullSafe(F.col("computed_hash")))
+            .select("record_hash", "ingested_at", "computed_hash"))
 
 
 _ALLOWED_KEYS = RECORD_FIELDS + RENAMED_VALUE_KEYS + OPTIONAL_KEYS

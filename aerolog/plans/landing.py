@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.functions.fingerprint import fingerprint_of_parsed
+from aerolog.functions.fingerprint import with_fingerprint
 from aerolog.functions.json_fields import field_text, parse_record
 from aerolog.sources.pages import paged_records
 from aerolog.schemas import RAW
@@ -31,12 +31,11 @@ def batch_time_of(first_fetched_at):
 def with_landing_columns(records: DataFrame) -> DataFrame:
     """Add fingerprint and promoted city and station to record rows."""
     v = parse_record(F.col("record"))
-    parsed = records.select("*", v.alias("_v"))
-    return parsed.select(
+    promoted = records.select("*", v.alias("_v")).select(
         *records.columns,
-        fingerprint_of_parsed(F.col("_v"), F.col("record")).alias("record_hash"),
         field_text(F.col("_v"), "city").alias("city"),
         field_text(F.col("_v"), "station").alias("station"))
+    return with_fingerprint(promoted)
 
 
 def first_arrivals(candidates: DataFrame, order=("poll_id", "seq")) -> DataFrame:

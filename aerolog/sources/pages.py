@@ -11,14 +11,20 @@ which the staging guard would then reject, so they are not used for this.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.functions.json_fields import field_variant, parse_record
 
+# The page helper runs in Python workers; ship this module's code with the
+# task so workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_STATE = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("records", T.ArrayType(T.StringType())),

@@ -15,6 +15,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables large enough to be worth spreading over all cores when stored in
+# fewer files or row groups than there are cores.
+LARGE_TABLES = ("raw_observations", "api_pages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer splits than slots.
+
+    A large log arrives in many files and keeps its scan partitioning (no
+    shuffle); a small one stored as a single row group would otherwise run
+    every per-row expression in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one named Parquet table, with its declared schema when known."""
     configure(spark)
@@ -24,6 +42,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         # Select by name in declared order; Parquet may store nullability differently.
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if name in LARGE_TABLES:
+        df = spread(df)
     return df
 
 
