@@ -383,6 +383,11 @@ def newest_poll(pages: DataFrame) -> int | None:
     return pages.agg(F.max("poll_id")).first()[0]
 
 
+def _log(spark: SparkSession, folder: str):
+    from aerolog.tables import RawLog, table_path
+    return RawLog(spark, [table_path(folder, "raw_observations")], work_dir(spark, "raw-log"))
+
+
 def land_poll_pages(spark: SparkSession, folder: str, poll_id: int | None = None,
                     batch_time=None) -> DataFrame:
     """Land one poll (default: the newest) into a raw log built on the given one.
@@ -390,16 +395,79 @@ def land_poll_pages(spark: SparkSession, folder: str, poll_id: int | None = None
     The log's history is the input table, read in place; appended rows go to
     a fresh folder. Returns the appended rows; a failed poll appends nothing.
     """
-    from aerolog.plans.landing import PollFailed, land_poll
+    from aerolog.plans.landing import PollFailed
+    from aerolog.plans.refresh import land
     from aerolog.schemas import RAW
-    from aerolog.tables import RawLog, table_path
     pages = _pages(spark, folder)
     poll_id = newest_poll(pages) if poll_id is None else poll_id
-    log = RawLog(spark, [table_path(folder, "raw_observations")], work_dir(spark, "raw-log"))
+    log = _log(spark, folder)
     try:
-        rows = land_poll(pages, log.read(), poll_id, batch_time)
+        land(pages, log, poll_id, batch_time)
     except PollFailed:
         return spark.createDataFrame([], RAW)
-    log.append(rows)
     appended = log.appended()
     return appended if appended is not None else spark.createDataFrame([], RAW)
+
+
+def export_marts_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the fact and marts and export them as CSV when every check passes."""
+    from aerolog.plans.diagnostics import quality_report as report_of
+    from aerolog.plans.refresh import build_marts, export_marts
+    root = work_dir(spark, "marts")
+    tables = build_marts(_raw(spark, folder), Warehouse(spark, root))
+    report = report_of(tables["fct_air_quality"])
+    return export_marts(spark, tables, report, f"{root}/exports")
+
+
+def refresh_marts(spark: SparkSession, folder: str, poll_id: int | None = None,
+                  batch_time=None) -> DataFrame:
+    """Land the newest poll, rebuild every mart, check and export; table sizes after.
+
+    The exit status of the command-line form follows the checks; this form
+    returns the table sizes either way.
+    """
+    from aerolog.plans.refresh import refresh_marts as refresh
+    pages = _pages(spark, folder)
+    poll_id = newest_poll(pages) if poll_id is None else poll_id
+    root = work_dir(spark, "refresh")
+    result = refresh(spark, pages, _log(spark, folder), Warehouse(spark, root),
+                     f"{root}/exports", poll_id, batch_time)
+    return result.counts
+
+
+# ------------------------------------------------------------ incremental
+
+def _split(spark: SparkSession, folder: str):
+    from aerolog.plans.incremental import busiest_batch, split_at_batch
+    raw = _raw(spark, folder)
+    batch_time = busiest_batch(raw)
+    before, batch = split_at_batch(raw, batch_time)
+    return before, batch
+
+
+def merge_batch_into_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact built from the log before the busiest batch, then that batch merged in.
+
+    The merge runs twice to show it is idempotent; the result equals the fact
+    of every row up to and including the batch.
+    """
+    from aerolog.plans.incremental import FactStore
+    before, batch = _split(spark, folder)
+    store = FactStore(spark, work_dir(spark, "fact-store") + "/fct_air_quality")
+    store.build(before)
+    store.merge(batch)
+    store.merge(batch)
+    return store.read()
+
+
+def city_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily table of the log before the busiest batch, upserted with that batch."""
+    from aerolog.plans.incremental import DailyStore, FactStore
+    before, batch = _split(spark, folder)
+    root = work_dir(spark, "daily-store")
+    facts = FactStore(spark, root + "/fct_air_quality")
+    facts.build(before)
+    daily = DailyStore(spark, root + "/fct_city_daily")
+    daily.build(facts.read())
+    changed = facts.merge(batch)
+    return daily.upsert(facts, changed)

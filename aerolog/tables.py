@@ -61,8 +61,7 @@ class RawLog:
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
 
-    def appended(self) -> DataFrame | None:
-        """Rows appended to this log so far (None when there are none)."""
+    def _appended_with_date(self) -> DataFrame | None:
         if not self.append_dir:
             return None
         jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.append_dir)
@@ -74,30 +73,51 @@ class RawLog:
         )
         if not has_data:
             return None
-        return (self.spark.read.schema(T.StructType(RAW.fields + [T.StructField("ingest_date", T.DateType())]))
-                .parquet(self.append_dir).select(*RAW.fieldNames()))
+        schema = T.StructType(RAW.fields + [T.StructField("ingest_date", T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.append_dir)
 
-    def read(self) -> DataFrame:
-        configure(self.spark)
-        parts = [
-            self.spark.read.parquet(p).select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields])
+    def appended(self) -> DataFrame | None:
+        """Rows appended to this log so far (None when there are none)."""
+        df = self._appended_with_date()
+        return None if df is None else df.select(*RAW.fieldNames())
+
+    def _base(self) -> list[DataFrame]:
+        return [
+            spread(self.spark.read.parquet(p).select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields]))
             for p in self.base_paths
         ]
+
+    @staticmethod
+    def _union(parts: list[DataFrame]) -> DataFrame:
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def read(self) -> DataFrame:
+        """The whole log."""
+        configure(self.spark)
+        parts = self._base()
         appended = self.appended()
         if appended is not None:
             parts.append(appended)
         if not parts:
             return self.spark.createDataFrame([], RAW)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self._union(parts)
 
     def read_batch(self, batch_time) -> DataFrame:
-        """Rows of one landing batch; prunes to one ingest-date partition."""
+        """Rows of one landing batch; appended data is pruned to one date partition."""
+        configure(self.spark)
         ts = F.lit(batch_time).cast("timestamp")
-        return self.read().where(F.col("ingested_at") == ts)
+        parts = [b.where(F.col("ingested_at") == ts) for b in self._base()]
+        dated = self._appended_with_date()
+        if dated is not None:
+            parts.append(dated.where((F.col("ingest_date") == F.to_date(ts))
+                                     & (F.col("ingested_at") == ts)).select(*RAW.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], RAW)
+        return self._union(parts)
 
     def append(self, rows: DataFrame) -> None:
         """Append landed rows; the caller guarantees the key stays unique."""
