@@ -471,3 +471,67 @@ def city_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
     daily.build(facts.read())
     changed = facts.merge(batch)
     return daily.upsert(facts, changed)
+
+
+# ------------------------------------------------------------ streams
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return work_dir(spark, name)
+
+
+def stream_reading_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact kept current from the landing log read as a stream."""
+    from aerolog.streaming.streams import maintain_facts, raw_stream
+    from aerolog.tables import table_path
+    root = _stream_root(spark, "stream-facts")
+    maintain_facts(spark, raw_stream(spark, table_path(folder, "raw_observations")),
+                   root + "/fct_air_quality", root + "/_checkpoint")
+    from aerolog.plans.incremental import FactStore
+    return FactStore(spark, root + "/fct_air_quality").read()
+
+
+def stream_city_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily city statistics kept current from the streamed landing log."""
+    from aerolog.plans.incremental import DailyStore
+    from aerolog.streaming.streams import maintain_facts, raw_stream
+    from aerolog.tables import table_path
+    root = _stream_root(spark, "stream-daily")
+    maintain_facts(spark, raw_stream(spark, table_path(folder, "raw_observations")),
+                   root + "/fct_air_quality", root + "/_checkpoint",
+                   daily_path=root + "/fct_city_daily")
+    return DailyStore(spark, root + "/fct_city_daily").read()
+
+
+def stream_city_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest city readings kept current from the streamed landing log."""
+    from aerolog.plans.incremental import LatestStore
+    from aerolog.streaming.streams import maintain_facts, raw_stream
+    from aerolog.tables import table_path
+    root = _stream_root(spark, "stream-latest")
+    maintain_facts(spark, raw_stream(spark, table_path(folder, "raw_observations")),
+                   root + "/fct_air_quality", root + "/_checkpoint",
+                   latest_path=root + "/fct_city_latest")
+    return LatestStore(spark, root + "/fct_city_latest").read()
+
+
+def stream_batch_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality profile of each landing batch, emitted as batches stream in."""
+    from aerolog.streaming.streams import profile_stream, raw_stream
+    from aerolog.tables import table_path
+    root = _stream_root(spark, "stream-profile")
+    profile_stream(spark, raw_stream(spark, table_path(folder, "raw_observations")),
+                   root + "/batch_profile", root + "/_checkpoint")
+    return spark.read.parquet(root + "/batch_profile").drop("micro_batch")
+
+
+def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows appended by landing every poll of the streamed page responses."""
+    from aerolog.schemas import RAW
+    from aerolog.streaming.streams import landing_stream, pages_stream
+    from aerolog.tables import table_path
+    root = _stream_root(spark, "stream-landing")
+    log = _log(spark, folder)
+    landing_stream(spark, pages_stream(spark, table_path(folder, "api_pages")), log,
+                   root + "/pending_pages", root + "/_checkpoint")
+    appended = log.appended()
+    return appended if appended is not None else spark.createDataFrame([], RAW)

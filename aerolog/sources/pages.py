@@ -82,7 +82,8 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     headers, never a loop on the driver.
 
     Returns ``(records, polls)``: record rows (poll_id, page_id, position, seq,
-    record) and one row per poll with ``failed`` and ``fetched``.
+    record) and one row per poll with ``failed``, ``fetched``, the first
+    response time and ``ended`` (an ending page, empty or error, was read).
     """
     states = page_states(pages.select("page_id", "poll_id", "request_offset",
                                       "http_status", "body", "fetched_at"))
@@ -99,12 +100,14 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     polls = states.groupBy("poll_id").agg(
         F.max(F.when(F.col("_read") & F.col("_error"), 1).otherwise(0)).cast("boolean")
         .alias("failed"),
+        F.max(F.when(F.col("_read") & (F.col("_error") | (F.col("kind") == "end")), 1)
+              .otherwise(0)).cast("boolean").alias("ended"),
         F.sum(F.when(F.col("_read") & ~F.col("_error"),
                      F.size(F.coalesce("records", F.array())))).cast("bigint").alias("_n"),
         F.min("fetched_at").alias("first_fetched_at"))
     polls = polls.select("poll_id", "failed",
                          F.when(F.col("failed"), F.lit(0)).otherwise(F.coalesce("_n", F.lit(0)))
-                         .cast("bigint").alias("fetched"), "first_fetched_at")
+                         .cast("bigint").alias("fetched"), "first_fetched_at", "ended")
     good = read.join(polls.where(~F.col("failed")).select("poll_id"), "poll_id", "left_semi")
     records = good.select("poll_id", "page_id", "request_offset",
                           F.posexplode("records").alias("position", "record"))
