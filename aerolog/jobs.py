@@ -535,3 +535,47 @@ def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
                    root + "/pending_pages", root + "/_checkpoint")
     appended = log.appended()
     return appended if appended is not None else spark.createDataFrame([], RAW)
+
+
+# ------------------------------------------------------------ approximate and modelling
+
+def approx_city_daily_p95(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based daily p95 per city and pollutant."""
+    from aerolog.plans.robust import approx_city_daily_p95 as plan
+    return plan(_fact(spark, folder))
+
+
+def approx_distinct_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of reporting stations per state."""
+    from aerolog.plans.robust import approx_distinct_stations as plan
+    return plan(_fact(spark, folder))
+
+
+def iterative_outlier_trim(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily city mean after iterative three-sigma trimming."""
+    from aerolog.plans.robust import iterative_outlier_trim as plan
+    return plan(_fact(spark, folder))
+
+
+def city_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities clustered by pollutant mix and daily cycle."""
+    from aerolog.plans.analytics import city_profile_clusters as plan
+    return plan(_fact(spark, folder))
+
+
+def daily_mean_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day mean forecast per city and pollutant."""
+    from aerolog.plans.analytics import daily_mean_forecast as plan
+    return plan(_fact(spark, folder))
+
+
+def missing_value_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for readings flagged missing."""
+    from aerolog.plans.analytics import missing_value_imputation as plan
+    return plan(_fact(spark, folder))
+
+
+def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each reading is for its station, hour and city."""
+    from aerolog.plans.analytics import reading_anomaly_scores as plan
+    return plan(_fact(spark, folder))

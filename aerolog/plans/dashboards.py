@@ -15,19 +15,12 @@ from pyspark.sql import functions as F
 from aerolog.functions.values import exact_mean, exact_mean_of
 from aerolog.operators.bands import (MAX_LOOKUP_ROWS, UNKNOWN_BAND, band_expression,
                                      collect_small)
+from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import latest_per_key, nearest_rank_by_counts
 from aerolog.plans.marts import valued_facts
 from aerolog.schemas import DOCUMENTED_POLLUTANTS
 
 
-def _eq_keys(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def city_average(latest: DataFrame) -> DataFrame:
     """Mean of the city's latest readings (one per pollutant), 8 decimals."""
     return latest.groupBy("state", "city").agg(exact_mean("avg_value").alias("avg_aqi"))
@@ -67,8 +60,8 @@ def city_map_points(maximum: DataFrame, fact: DataFrame) -> DataFrame:
                  .groupBy("state", "city")
                  .agg(F.avg(F.col("latitude").cast("decimal(20,6)")).alias("lat"),
                       F.avg(F.col("longitude").cast("decimal(20,6)")).alias("lon")))
-    joined = maximum.join(positions, _eq_keys(maximum, positions, ("state", "city")), "left")
-    return joined.select(maximum["state"], maximum["city"],
+    joined = join_on_keys(maximum, positions, ("state", "city"), "left")
+    return joined.select("state", "city",
                          F.col("lat").cast("double").alias("latitude"),
                          F.col("lon").cast("double").alias("longitude"), "max_aqi")
 

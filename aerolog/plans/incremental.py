@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import latest_per_key
 from aerolog.plans.facts import dq_flag, version_order
 from aerolog.plans.marts import city_daily, city_latest
@@ -29,20 +30,12 @@ DAILY_GROUP = ("city", "state", "pollutant_id", "day")
 LATEST_GROUP = ("city", "state", "pollutant_id")
 
 
-def _eq(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _semi(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    return df.join(keys_df, _eq(df, keys_df, keys), "left_semi")
+    return join_on_keys(df, keys_df.select(*keys), keys, "left_semi")
 
 
 def _anti(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    return df.join(keys_df, _eq(df, keys_df, keys), "left_anti")
+    return join_on_keys(df, keys_df.select(*keys), keys, "left_anti")
 
 
 def batch_versions(raw_batch: DataFrame) -> DataFrame:
