@@ -156,8 +156,9 @@ def reading_anomaly_scores(fact: DataFrame) -> DataFrame:
 
     ``station_score`` is the robust z-score (value minus median, over 1.4826
     times the median absolute deviation) within station, pollutant and hour
-    of day; ``city_score`` is the value's deviation from the city median at
-    the same time over the same scale. Medians are exact nearest-rank values
+    of day, its scale floored at 5% of the median; ``city_score`` is the
+    value's deviation from the city median at the same time over the same
+    scale. Medians are exact nearest-rank values
     computed from per-value counts, so busy stations scale. ``score`` is the
     larger magnitude of the two.
     """
@@ -169,7 +170,10 @@ def reading_anomaly_scores(fact: DataFrame) -> DataFrame:
     dev = with_med.withColumn("_dev", F.abs(F.col("avg_value") - F.col("_med")))
     mad = nearest_rank_by_counts(dev, base_keys, "_dev", {"_mad": 0.5}).drop("n_obs")
     scored = join_on_keys(dev, mad, base_keys)
-    scale = F.greatest(F.col("_mad").cast("double") * F.lit(1.4826), F.lit(1e-6))
+    # A station that repeats one value has no spread; a floor of 5% of its
+    # median (and a tiny absolute one) keeps its scores finite and comparable.
+    scale = F.greatest(F.col("_mad").cast("double") * F.lit(1.4826),
+                       F.abs(F.col("_med").cast("double")) * F.lit(0.05), F.lit(1e-3))
     station_score = (F.col("avg_value") - F.col("_med")).cast("double") / scale
     city_keys = ("city", "state", "pollutant_id", "observed_at")
     city_med = nearest_rank_by_counts(rows, city_keys, "avg_value", {"_cmed": 0.5})
