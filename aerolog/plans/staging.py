@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.functions.json_fields import field_text, fields_as_text, parse_record
+from aerolog.functions.json_fields import field_text, parse_record
 from aerolog.functions.values import feed_timestamp, safe_coordinate, safe_value
+from aerolog.operators.fence import fence
 from aerolog.schemas import RECORD_FIELDS
 
 
@@ -22,27 +23,18 @@ def extract_fields(raw: DataFrame, keep: tuple[str, ...] = ("record_hash", "inge
                    fields: tuple[str, ...] = RECORD_FIELDS, exact: bool = True) -> DataFrame:
     """The feed fields of every landed record as text, one row per raw row.
 
-    With ``exact=False`` the numeric fields may render an unquoted integral
-    decimal without its fraction (``12`` for ``12.0``); their value is the same.
+    Each record is parsed once into a VARIANT behind a fence: later filters
+    and unused fields cost a cheap read of the parsed value (or nothing), never
+    a second parse. With ``exact=False`` the numeric fields may render an
+    unquoted integral decimal without its fraction (``12`` for ``12.0``);
+    their value is the same.
     """
-    parsed = raw.select(*keep, parse_record("record").alias("_v"))
-    read = parsed.select(*keep, "_v", fields_as_text(F.col("_v"), fields).alias("_s"))
-    return read.select(*keep, *[
-        field_text(F.col("_v"), k, F.col("_s")[k], exact or k not in _NUMERIC_FIELDS).alias(k)
+    parsed = fence(raw.select(*keep, parse_record("record").alias("_v")))
+    return parsed.select(*keep, *[
+        field_text(F.col("_v"), k, exact=exact or k not in _NUMERIC_FIELDS).alias(k)
         for k in fields])
 
 
-def _with_time_text(raw: DataFrame) -> DataFrame:
-    """Add ``_time_text``, the record's last_update read by a JSON generator.
-
-    Filters on the reporting time (the fact keeps only timed readings) are
-    pushed down as far as this generator and no further, so they evaluate a
-    cheap one-key scan instead of repeating the full record parse. For every
-    text that can parse as a time it equals the VARIANT reading.
-    """
-    return raw.select("*", F.json_tuple("record", "last_update").alias("_time_text"))
-
-
 _TYPED_TEXT_FIELDS = ("latitude", "longitude", "last_update", "avg_value", "min_value", "max_value")
 
 
@@ -50,16 +42,14 @@ def typed_from_text(text: DataFrame, keep_text: bool = False, carry: tuple = ())
     """Apply the staging casts to extracted field texts.
 
     With ``keep_text`` the source texts of the typed fields are kept as
-    ``<field>_text`` columns, for profiling and validation. The reporting time
-    is parsed from ``_time_text`` when present (see ``_with_time_text``).
+    ``<field>_text`` columns, for profiling and validation.
     """
     extra = [F.col(k).alias(f"{k}_text") for k in _TYPED_TEXT_FIELDS] if keep_text else []
-    time_text = F.col("_time_text") if "_time_text" in text.columns else F.col("last_update")
     return text.select(
         "ingested_at", "record_hash", "country", "state", "city", "station", "pollutant_id",
         safe_coordinate(F.col("latitude")).alias("latitude"),
         safe_coordinate(F.col("longitude")).alias("longitude"),
-        feed_timestamp(time_text).alias("observed_at"),
+        feed_timestamp(F.col("last_update")).alias("observed_at"),
         safe_value(F.col("avg_value")).alias("avg_value"),
         safe_value(F.col("min_value")).alias("min_value"),
         safe_value(F.col("max_value")).alias("max_value"),
@@ -74,8 +64,7 @@ def staged_readings(raw: DataFrame) -> DataFrame:
     values decimal(12,4) when their text is a plain decimal; the reporting time
     is read in year-first or day-first form, with no zone.
     """
-    keep = ("record_hash", "ingested_at", "_time_text")
-    return typed_from_text(extract_fields(_with_time_text(raw), keep=keep, exact=False))
+    return typed_from_text(extract_fields(raw, exact=False))
 
 
 def staged_with_text(raw: DataFrame, carry: tuple = ()) -> DataFrame:
@@ -83,6 +72,6 @@ def staged_with_text(raw: DataFrame, carry: tuple = ()) -> DataFrame:
 
     ``carry`` names further columns of ``raw`` to pass through unchanged.
     """
-    keep = ("record_hash", "ingested_at", "_time_text", *carry)
-    return typed_from_text(extract_fields(_with_time_text(raw), keep=keep, exact=False),
+    keep = ("record_hash", "ingested_at", *carry)
+    return typed_from_text(extract_fields(raw, keep=keep, exact=False),
                            keep_text=True, carry=carry)

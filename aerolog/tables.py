@@ -16,20 +16,21 @@ def table_path(folder: str, name: str) -> str:
 
 
 # Tables large enough to be worth spreading over all cores when stored in
-# fewer files or row groups than there are cores.
-LARGE_TABLES = ("raw_observations", "api_pages")
+# fewer files or row groups than there are cores, with a well-spread key.
+LARGE_TABLES = {"raw_observations": "record_hash", "api_pages": "page_id"}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan over all task slots when it has fewer splits than slots.
 
     A large log arrives in many files and keeps its scan partitioning (no
     shuffle); a small one stored as a single row group would otherwise run
-    every per-row expression in one task.
+    every per-row expression in one task. Hashing on ``key`` spreads rows
+    evenly without the sort a round-robin repartition needs for safe retries.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, key) if key else df.repartition(slots)
     return df
 
 
@@ -43,7 +44,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         # Select by name in declared order; Parquet may store nullability differently.
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     if name in LARGE_TABLES:
-        df = spread(df)
+        df = spread(df, LARGE_TABLES[name])
     return df
 
 
@@ -84,7 +85,8 @@ class RawLog:
     def _base(self) -> list[DataFrame]:
         return [
             spread(self.spark.read.parquet(p).select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields]))
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW.fields]),
+                "record_hash")
             for p in self.base_paths
         ]
 

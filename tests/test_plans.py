@@ -31,5 +31,8 @@ def test_time_filter_does_not_repeat_the_record_parse(spark, sf0001):
 def test_daily_windows_and_grouping_share_one_exchange(spark, sf0001):
     from aerolog.plans.marts import city_daily
     plan = _plan(city_daily(jobs._fact(spark, sf0001)))
-    # One exchange for the reading dedup, one shared by the p95 windows and the grouping.
-    assert plan.count("Exchange hashpartitioning") == 2, plan
+    # One exchange for the reading dedup, one shared by the p95 windows and the grouping
+    # (a small input may add one more, spreading the scan over all cores).
+    planned = [ln for ln in plan.splitlines()
+               if "Exchange hashpartitioning" in ln and "ENSURE_REQUIREMENTS" in ln]
+    assert len(planned) == 2, plan
