@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.functions.values import exact_mean
-from aerolog.operators.ranking import latest_per_key, nearest_rank
+from aerolog.functions.values import exact_mean_of
+from aerolog.operators.ranking import latest_per_key
 from aerolog.schemas import DAILY_COLUMNS, LATEST_COLUMNS
 
 DAILY_RANK_KEY = ("city", "state", "pollutant_id", "day")
@@ -23,19 +25,31 @@ def city_daily(fact: DataFrame) -> DataFrame:
 
     The p95 rank is taken over the city-day regardless of country (values
     ascending, then country with null first); a group gets the value at rank
-    ``ceil(0.95 n)`` only when that row is its own country, else null. The
-    rank windows and the grouping share one shuffle: the group key contains
-    the window key.
+    ``ceil(0.95 n)`` only when that row is its own country, else null.
+
+    Rows are first counted per city-day, value and country, a partial
+    aggregation that collapses repeated values on the map side. Running
+    counts over those distinct values then locate the rank, and the mean and
+    count follow from the same counts, so a city-day of any size never has
+    its raw rows sorted in one task.
     """
     rows = valued_facts(fact).select(
         "city", "state", "country", "pollutant_id",
         F.to_date("observed_at").alias("day"), "avg_value")
-    marked = nearest_rank(rows, DAILY_RANK_KEY, "avg_value", 0.95,
-                          tie_order=(F.col("country").asc_nulls_first(),), out="_p95")
-    daily = marked.groupBy(*DAILY_GROUP_KEY).agg(
-        exact_mean("avg_value").alias("avg_value_day"),
-        F.max("_p95").alias("p95_value_day"),
-        F.count(F.lit(1)).alias("n_obs"),
+    counted = rows.groupBy(*DAILY_RANK_KEY, "country", "avg_value").agg(
+        F.count(F.lit(1)).alias("_c"))
+    order = Window.partitionBy(*DAILY_RANK_KEY).orderBy(
+        F.col("avg_value").asc(), F.col("country").asc_nulls_first())
+    running = counted.select(
+        "*", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("_cum"), F.sum("_c").over(Window.partitionBy(*DAILY_RANK_KEY)).alias("_n"))
+    target = F.ceil(F.lit(Decimal("0.95")) * F.col("_n"))
+    hit = (F.col("_cum") - F.col("_c") < target) & (target <= F.col("_cum"))
+    daily = running.groupBy(*DAILY_GROUP_KEY).agg(
+        exact_mean_of(F.sum(F.col("avg_value") * F.col("_c")), F.sum("_c"))
+        .alias("avg_value_day"),
+        F.max(F.when(hit, F.col("avg_value"))).alias("p95_value_day"),
+        F.sum("_c").cast("bigint").alias("n_obs"),
     )
     return daily.select(*DAILY_COLUMNS)
 

@@ -28,11 +28,13 @@ def test_time_filter_does_not_repeat_the_record_parse(spark, sf0001):
     assert filters and not any("parseJson" in line for line in filters)
 
 
-def test_daily_windows_and_grouping_share_one_exchange(spark, sf0001):
+def test_daily_counts_values_before_ranking(spark, sf0001):
     from aerolog.plans.marts import city_daily
     plan = _plan(city_daily(jobs._fact(spark, sf0001)))
-    # One exchange for the reading dedup, one shared by the p95 windows and the grouping
-    # (a small input may add one more, spreading the scan over all cores).
+    # The reading dedup, the partially aggregated value counts, and the rank
+    # window, which the final grouping reuses (a small input may add one more
+    # exchange, spreading the scan over all cores).
     planned = [ln for ln in plan.splitlines()
                if "Exchange hashpartitioning" in ln and "ENSURE_REQUIREMENTS" in ln]
-    assert len(planned) == 2, plan
+    assert len(planned) == 3, plan
+    assert "partial_count" in plan
