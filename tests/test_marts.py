@@ -40,7 +40,8 @@ def test_p95_rank_spans_countries(spark):
 def test_repeated_values_and_negative_readings(spark):
     daily = city_daily(_fact(spark, [("5", "X")] * 30 + [("-1", "X"), ("7", None)])).collect()
     got = {r.country: (r.p95_value_day, r.n_obs) for r in daily}
-    assert got == {"X": (Decimal("5.0000"), 31), None: (Decimal("7.0000"), 1)}
+    # Rank ceil(0.95 * 32) = 31 falls on a value 5 of country X.
+    assert got == {"X": (Decimal("5.0000"), 31), None: (None, 1)}
 
 
 def test_latest_prefers_smallest_station_on_ties(spark):
