@@ -91,7 +91,9 @@ def poll_rows(pages: DataFrame, poll_id: int, batch_time=None,
     """The landing rows of one poll before the key check.
 
     Returns (rows, failed, fetched). ``failed`` and ``fetched`` come from one
-    small aggregate over the poll's pages.
+    small aggregate over the poll's pages. The rows of a successful poll are
+    checkpointed (one poll is bounded by its pages), so the page split and
+    the fingerprints are computed once however often the rows are used.
     """
     one = pages.where(F.col("poll_id") == F.lit(poll_id))
     records, polls = paged_records(one)
@@ -103,6 +105,8 @@ def poll_rows(pages: DataFrame, poll_id: int, batch_time=None,
         else batch_time_of(F.lit(info["first_fetched_at"]).cast("timestamp"))
     rows = with_landing_columns(records.withColumn("ingested_at", bt))
     rows = rows.withColumn("source", F.lit(source))
+    if not failed:
+        rows = rows.checkpoint()
     return rows, failed, fetched
 
 

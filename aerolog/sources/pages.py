@@ -86,7 +86,7 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     response time and ``ended`` (an ending page, empty or error, was read).
     """
     states = page_states(pages.select("page_id", "poll_id", "request_offset",
-                                      "http_status", "body", "fetched_at"))
+                                      "http_status", "body", "fetched_at")).drop("body")
     is_error = (F.col("http_status") != 200) | F.col("kind").isin("invalid", "null")
     is_end = ~is_error & (F.col("kind") == "end")
     w = (Window.partitionBy("poll_id").orderBy("request_offset", "page_id")
