@@ -216,3 +216,21 @@ def city_rolling_mean(fact: DataFrame) -> DataFrame:
     return rolled.select("state", "city", "pollutant_id", "day",
                          exact_mean_of(F.col("_s7"), F.col("_n7")).alias("avg_7d"),
                          F.col("_n7").cast("bigint").alias("n_7d"))
+
+
+def restrict(df: DataFrame, states=None, cities=None, pollutants=None,
+             day_from=None, day_to=None, day_column: str = "day") -> DataFrame:
+    """Restrict any mart to given states, cities, pollutants and day range.
+
+    ``None`` leaves a dimension open; values compare exactly. Applied before
+    aggregating, the filters reach the scan.
+    """
+    cond = F.lit(True)
+    for column, values in (("state", states), ("city", cities), ("pollutant_id", pollutants)):
+        if values is not None:
+            cond = cond & F.col(column).isin([v for v in values if v is not None])
+    if day_from is not None:
+        cond = cond & (F.col(day_column) >= F.lit(day_from))
+    if day_to is not None:
+        cond = cond & (F.col(day_column) <= F.lit(day_to))
+    return df.where(cond)

@@ -99,7 +99,9 @@ def poll_rows(pages: DataFrame, poll_id: int, batch_time=None,
     records, polls = paged_records(one)
     info = polls.first()
     if info is None:
-        return records.limit(0), False, 0
+        empty = with_landing_columns(records.limit(0).withColumn(
+            "ingested_at", F.lit(None).cast("timestamp")))
+        return empty.withColumn("source", F.lit(source)), False, 0
     failed, fetched = bool(info["failed"]), int(info["fetched"])
     bt = F.lit(batch_time).cast("timestamp") if batch_time is not None \
         else batch_time_of(F.lit(info["first_fetched_at"]).cast("timestamp"))
