@@ -89,10 +89,6 @@ def record_fingerprint(record: Column | str) -> Column:
     return F.sha2(fingerprint_text(parse_record(record), record), 256)
 
 
-def fingerprint_of_parsed(v: Column, record: Column | None = None) -> Column:
-    """SHA-256 hex fingerprint of an already parsed record VARIANT."""
-    return F.sha2(fingerprint_text(v, record), 256)
-
 
 def with_fingerprint(df: DataFrame, record: str = "record", out: str = "record_hash") -> DataFrame:
     """Add the fingerprint of a JSON text column, computed once per row.

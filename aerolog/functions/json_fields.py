@@ -80,17 +80,3 @@ def field_text(v: Column, key: str, text: Column | None = None, exact: bool = Tr
     return F.when(sensitive, typed_text(v, key, text)).otherwise(text)
 
 
-def fields_as_text(v: Column, keys) -> Column:
-    """Read several top-level keys at once as a struct of strings."""
-    struct_type = "struct<" + ",".join(f"`{k}`:string" for k in keys) + ">"
-    return F.try_variant_get(v, "$", struct_type)
-
-
-def top_level_keys(v: Column) -> Column:
-    """Array of the top-level keys of a parsed JSON object (null otherwise)."""
-    return F.when(is_object(v), F.map_keys(F.try_variant_get(v, "$", "map<string,variant>")))
-
-
-def has_key(v: Column, key: str) -> Column:
-    """True when the parsed object holds the key, even with a JSON null value."""
-    return F.coalesce(F.array_contains(top_level_keys(v), F.lit(key)), F.lit(False))

@@ -73,8 +73,3 @@ def exact_mean_of(total: Column, n: Column, in_scale: int = 4, out_scale: int =
     # A narrow step keeps the product's scale: decimal(20,0) * decimal(9,8).
     step = F.lit(Decimal(1).scaleb(-out_scale)).cast(f"decimal({out_scale + 1},{out_scale})")
     return F.when(n > 0, (signed * step).cast(out))
-
-
-def round_half_away(col: Column, scale: int, type_: str) -> Column:
-    """Round a decimal half away from zero to a type (Spark's decimal rounding)."""
-    return F.round(col, scale).cast(type_)

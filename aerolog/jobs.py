@@ -579,3 +579,9 @@ def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each reading is for its station, hour and city."""
     from aerolog.plans.analytics import reading_anomaly_scores as plan
     return plan(_fact(spark, folder))
+
+
+def poll_page_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per poll: pages, error pages, short pages and records repeated in the poll."""
+    from aerolog.plans.landing import poll_page_anomalies as plan
+    return plan(_pages(spark, folder))

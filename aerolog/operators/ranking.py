@@ -25,23 +25,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def nearest_rank(df: DataFrame, rank_keys: Sequence[str], value: str, fraction: float,
-                 tie_order: Sequence[Column] = (), out: str = "rank_value",
-                 match_cols: Sequence[str] = ()) -> DataFrame:
-    """Attach the nearest-rank percentile marker to each row.
-
-    Rows of a ``rank_keys`` group are numbered by ``value`` ascending (then
-    ``tie_order``); with n rows, the row at position ``ceil(fraction * n)``
-    carries its value in column ``out`` and every other row null. Aggregating
-    ``max(out)`` per group then gives the exact percentile without
-    interpolation. ``fraction`` is applied in exact decimal arithmetic.
-    """
-    w_order = Window.partitionBy(*rank_keys).orderBy(F.col(value).asc(), *tie_order)
-    w_all = Window.partitionBy(*rank_keys)
-    frac = F.lit(Decimal(str(fraction)))
-    target = F.ceil(frac * F.count(F.lit(1)).over(w_all))
-    return df.withColumn(out, F.when(F.row_number().over(w_order) == target, F.col(value)))
-
 
 def nearest_rank_by_counts(df: DataFrame, group_keys: Sequence[str], value: str,
                            fractions: dict, extra_aggs: Sequence[Column] = ()) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from aerolog.functions.fingerprint import with_fingerprint
 from aerolog.functions.json_fields import field_text, parse_record
 from aerolog.sources.pages import paged_records
-from aerolog.schemas import RAW
 
 DEFAULT_SOURCE = "aq-open-feed"
 
@@ -112,14 +111,34 @@ def poll_rows(pages: DataFrame, poll_id: int, batch_time=None,
     return rows, failed, fetched
 
 
-def land_poll(pages: DataFrame, raw: DataFrame, poll_id: int, batch_time=None,
-              source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Rows one poll appends to the raw log (the key check included).
+def poll_page_anomalies(pages: DataFrame) -> DataFrame:
+    """Per poll, how the feed paged: errors, short pages and repeated records.
 
-    Raises ``PollFailed`` when the poll reaches an error page.
+    ``n_short_pages`` counts non-empty pages with fewer records than the
+    request limit that are followed by a non-empty page (the scan does not
+    stop at them, but the feed skipped rows there). ``n_repeated_records``
+    counts scanned records that repeat an earlier record of the same poll.
     """
-    rows, failed, _ = poll_rows(pages, poll_id, batch_time, source)
-    if failed:
-        raise PollFailed(f"poll {poll_id} reached an error page; nothing landed")
-    kept = absent_from(first_arrivals(rows, order=("seq",)), raw)
-    return kept.select(*RAW.fieldNames())
+    from aerolog.sources.pages import page_states
+    states = page_states(pages.select("page_id", "poll_id", "request_offset", "request_limit",
+                                      "http_status", "body")).drop("body")
+    n_rec = F.coalesce(F.size("records"), F.lit(0))
+    w = Window.partitionBy("poll_id").orderBy("request_offset", "page_id")
+    per_page = states.select("poll_id", "http_status", "request_limit", n_rec.alias("_n"),
+                             F.lead(n_rec).over(w).alias("_next"))
+    short = (F.col("_n") > 0) & (F.col("_n") < F.col("request_limit")) & (F.col("_next") > 0)
+    page_stats = per_page.groupBy("poll_id").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count_if(F.col("http_status") != 200).alias("n_error_pages"),
+        F.count_if(short).alias("n_short_pages"))
+    records, polls = paged_records(pages)
+    repeats = (records.groupBy("poll_id", "record").agg(F.count(F.lit(1)).alias("_c"))
+               .groupBy("poll_id").agg(F.sum("_c").alias("n_records"),
+                                       F.sum(F.col("_c") - 1).alias("n_repeated_records")))
+    out = page_stats.join(polls.select("poll_id", "failed"), "poll_id", "left") \
+        .join(repeats, "poll_id", "left")
+    return out.select("poll_id", "n_pages", "n_error_pages", "n_short_pages",
+                      F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
+                      F.coalesce("n_repeated_records", F.lit(0)).cast("bigint")
+                      .alias("n_repeated_records"),
+                      F.coalesce("failed", F.lit(False)).alias("failed"))

@@ -74,3 +74,19 @@ def test_filter_matches_string_values_exactly(spark):
     from pyspark.sql import functions as F
     got = records.where(record_matches(F.col("record"), {"state": "X"})).collect()
     assert [r.position for r in got] == [0]
+
+
+def test_poll_page_anomalies(spark):
+    from aerolog.plans.landing import poll_page_anomalies
+    dup = json.dumps({"records": [{"a": 1}, {"a": 1}]})
+    pages = _pages(spark, {
+        1: [_body(2), _body(1), _body(2), _body(0)],
+        2: [dup, _body(0)],
+        3: [_body(2), (504, None)],
+    })
+    got = {r.poll_id: (r.n_pages, r.n_error_pages, r.n_short_pages, r.n_records,
+                       r.n_repeated_records, r.failed)
+           for r in poll_page_anomalies(pages).collect()}
+    # Poll 1's pages all start at station S0, so 3 of its 5 records repeat.
+    assert got == {1: (4, 0, 1, 5, 3, False), 2: (2, 0, 0, 2, 1, False),
+                   3: (2, 1, 0, 0, 0, True)}
