@@ -37,16 +37,39 @@ def with_landing_columns(records: DataFrame) -> DataFrame:
     return with_fingerprint(promoted)
 
 
-def first_arrivals(candidates: DataFrame, order=("poll_id", "seq")) -> DataFrame:
-    """Keep the first candidate of every (record_hash, ingested_at) key."""
-    w = Window.partitionBy("record_hash", "ingested_at").orderBy(*order)
+def first_arrivals(candidates: DataFrame, order=("poll_id", "seq"),
+                   within: tuple = ()) -> DataFrame:
+    """Keep the first candidate of every (record_hash, ingested_at) key.
+
+    ``within`` adds columns that split the candidates into independent sets
+    (for example ``poll_id`` when each poll is judged on its own).
+    """
+    w = Window.partitionBy(*within, "record_hash", "ingested_at").orderBy(*order)
     return (candidates.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
+# Batch times are listed in a scan filter up to this many; beyond, the log's
+# keys are narrowed by a semi join on the batch time instead.
+MAX_LISTED_BATCHES = 10_000
+
+
 def absent_from(candidates: DataFrame, raw: DataFrame) -> DataFrame:
-    """Candidates whose key is not in the raw log yet."""
+    """Candidates whose key is not in the raw log yet.
+
+    Only log rows landed at one of the candidates' batch times can collide,
+    so the log is narrowed to those times before the anti join: as an IN
+    filter that reaches the Parquet scan when the times are few (one per
+    poll), else by a semi join. The join never shuffles the whole log's keys.
+    """
+    times = candidates.select("ingested_at").distinct()
+    listed = times.limit(MAX_LISTED_BATCHES + 1).collect()
     keys = raw.select("record_hash", "ingested_at")
+    if len(listed) <= MAX_LISTED_BATCHES:
+        values = [r[0] for r in listed if r[0] is not None]
+        keys = keys.where(F.col("ingested_at").isin(values)) if values else keys.limit(0)
+    else:
+        keys = keys.join(times, "ingested_at", "left_semi")
     return candidates.join(keys, ["record_hash", "ingested_at"], "left_anti")
 
 
@@ -73,7 +96,7 @@ def ingest_counts(pages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per poll: records fetched and rows landing would insert (polls independent)."""
     cands, polls = poll_candidates(pages)
     ok = cands.join(polls.where(~F.col("failed")).select("poll_id"), "poll_id", "left_semi")
-    per_poll = first_arrivals(ok, order=("seq",))
+    per_poll = first_arrivals(ok, order=("seq",), within=("poll_id",))
     inserted = (absent_from(per_poll, raw).groupBy("poll_id")
                 .agg(F.count(F.lit(1)).alias("inserted")))
     all_polls = pages.select("poll_id").distinct()

@@ -78,8 +78,8 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     than ``max_pages`` non-empty pages came before it (``max_pages=0`` reads
     nothing). A read page that is an error (status other than 200, or a body
     that is not a JSON object) fails its poll, which then contributes no rows.
-    Polls are independent: the scan is a window per poll over its page
-    headers, never a loop on the driver.
+    Polls are independent: the scan is a window per poll over its pages,
+    never a loop on the driver. The page states are checkpointed once.
 
     Returns ``(records, polls)``: record rows (poll_id, page_id, position, seq,
     record) and one row per poll with ``failed``, ``fetched``, the first
@@ -96,6 +96,9 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     budget_ok = F.lit(True) if max_pages is None else (full_before < F.lit(max_pages))
     states = states.select("*", ((stops_before == 0) & budget_ok).alias("_read"),
                            is_error.alias("_error"))
+    # Records and poll summaries both come from these page states; storing
+    # them once runs the page split once and cuts the lineage to the bodies.
+    states = states.checkpoint()
     read = states.where("_read")
     polls = states.groupBy("poll_id").agg(
         F.max(F.when(F.col("_read") & F.col("_error"), 1).otherwise(0)).cast("boolean")
