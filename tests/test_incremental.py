@@ -74,3 +74,23 @@ def test_stream_landing_equals_batch_landing(spark, sf001):
     assert got.count() == want.count()
     assert _same(got.select("record_hash", "ingested_at"),
                  want.select("record_hash", "ingested_at"))
+
+
+def test_stream_landing_holds_open_polls_across_batches(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from aerolog.plans.landing import insert_if_absent
+    from aerolog.streaming.streams import landing_stream, pages_stream
+    from aerolog.tables import RawLog, table_path
+    pages = read_table(spark, sf001, "api_pages")
+    # First pages of every poll arrive in one file, the ending pages in a later one.
+    pages.where(F.col("request_offset") == 0).coalesce(1).write.parquet(f"{tmp_path}/pages/a=0")
+    pages.where(F.col("request_offset") > 0).coalesce(1).write.parquet(f"{tmp_path}/pages/a=1")
+    log = RawLog(spark, [table_path(sf001, "raw_observations")], f"{tmp_path}/appended")
+    stream = pages_stream(spark, f"{tmp_path}/pages/*", max_files_per_trigger=1)
+    landing_stream(spark, stream, log, f"{tmp_path}/pending", f"{tmp_path}/ckpt")
+    want = insert_if_absent(pages, read_table(spark, sf001, "raw_observations"))
+    got = log.appended()
+    assert got is not None
+    assert _same(got.select("record_hash", "ingested_at"),
+                 want.select("record_hash", "ingested_at"))
