@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolog.llm.decontamination import find_benchmark_passages
 from aerolog.llm.simhash import near_duplicate_groups
+from aerolog.llm.substrings import remove_repeated_passages
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +27,10 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal and its group of near-duplicates."""
     found = near_duplicate_groups(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long passages of earlier ones: word counts and a digest of what is kept."""
+    kept = remove_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
