@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolog.llm.sieve import mark_possible
 from aerolog.llm.textbytes import NOT_SPACE, SYMBOLS, Spans, blocks, smallest_in_windows, split_words
 from aerolog.session import checkpoint_root
 
 MIN_WORDS = 50
-ANCHOR_WORDS = 8
+# Shorter anchors would take common phrases for seeds, longer ones would be more numerous.
+ANCHOR_WORDS = 14
 
 
 def _word_spans(data, offsets):
@@ -137,16 +139,24 @@ def remove_repeated_passages(documents: DataFrame, *, doc_id: str = "doc_id", te
     seeded = anchored.join(shared, "anchor").checkpoint()
     earliest = seeded.groupBy("anchor", "block").agg(F.min("doc_id").alias("earliest")).checkpoint()
     differing = earliest.groupBy("anchor").agg((F.count("*") > 1).alias("differs"))
-    judged = seeded.join(earliest.join(differing, "anchor"), ["anchor", "block"])
     span = F.struct("start", "windows")
     key = ["doc_id", "text_key"]
-    open_spans = judged.where("earliest = doc_id and differs").groupBy(*key).agg(F.collect_set(span).alias("spans"))
-    single = (named.join(open_spans, key).select(*key, "text", "spans")
+    # Per document: spans an earlier one has whole, and spans to compare window by window.
+    judged = (seeded.join(earliest.join(differing, "anchor"), ["anchor", "block"])
+              .where("earliest < doc_id or differs").groupBy(*key)
+              .agg(F.collect_list(F.when(F.col("earliest") < F.col("doc_id"), span)).alias("whole"),
+                   F.collect_list(F.when(F.col("earliest") == F.col("doc_id"), span)).alias("open")).checkpoint())
+    opened = judged.where("size(open) > 0").select(*key, F.col("open").alias("spans"))
+    single = (mark_possible(named, opened, "text_key", "possible").where("possible").join(opened, key)
+              .select(*key, "text", "spans")
               .mapInArrow(_single_windows(min_words), "window bigint, doc_id bigint, text_key bigint, start int")
               .checkpoint())
     first = single.groupBy("window").agg(F.min("doc_id").alias("earliest"), several).where("several")
-    repeats = judged.where("earliest < doc_id").select(*key, "start", "windows").union(
-        single.join(first, "window").where("earliest < doc_id").select(*key, "start", F.lit(1)))
-    spans = repeats.groupBy(*key).agg(F.collect_set(span).alias("spans"))
-    return (documents.join(spans, key, "left").select("doc_id", "text", "spans")
+    found = single.join(first, "window").where("earliest < doc_id").groupBy(*key).agg(
+        F.collect_list(F.struct("start", F.lit(1).alias("windows"))).alias("single"))
+    spans = judged.join(found, key, "left").select(
+        *key, F.concat("whole", F.coalesce("single", F.array().cast("array<struct<start:int,windows:int>>"))).alias("spans"))
+    marked = mark_possible(documents, judged, "text_key", "possible")
+    untouched = marked.where("not possible").select("doc_id", "text", F.lit(None).alias("spans"))
+    return (marked.where("possible").join(spans, key, "left").select("doc_id", "text", "spans").union(untouched)
             .mapInArrow(_without_spans(min_words), "doc_id bigint, text string, n_words bigint, n_removed bigint"))
