@@ -25,14 +25,20 @@ def training_texts(documents: DataFrame, labels: DataFrame, label: str, *, doc_i
                    per_label: int, max_chars: int) -> tuple[list[bytes], list]:
     """Up to ``per_label`` labelled texts of each label, outside the held-out fold.
 
-    Only ids are ranked and shuffled; the chosen ones (at most ``per_label``
-    times the number of labels) are sent to the scan of the texts. Texts above
+    Each label's ids are thinned to about three times as many by their hash,
+    then ranked; the chosen ones (at most ``per_label`` times the number of
+    labels) are sent to the scan of the texts. Texts above
     ``max_chars`` characters are left out of training, never cut.
     """
     ids = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull() & ~held_out(doc_id)).select(
         F.col(doc_id).alias("_id"), F.col(label).alias("_label")).distinct()
-    order = Window.partitionBy("_label").orderBy(F.xxhash64("_id"), "_id")
-    chosen = ids.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank")
+    # One row per label, so small whatever the number of ids.
+    share = ids.groupBy("_label").agg((F.lit(3.0 * per_label) / F.count("*")).alias("_share"))
+    thinned = ids.join(F.broadcast(share), "_label").where(
+        F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) < F.col("_share") * (1 << 30))
+    order = Window.partitionBy("_label").orderBy(F.crc32(F.col("_id").cast("string").cast("binary")), "_id")
+    chosen = (thinned.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label)
+              .select("_id", "_label"))
     rows = (documents.where(F.col(text).isNotNull() & (F.length(text) <= max_chars))
             .select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
             .join(F.broadcast(chosen), "_id").select("_id", "_label", "_text").toPandas()

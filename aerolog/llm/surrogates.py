@@ -121,8 +121,9 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     if kind == "ip":  # from the block reserved for future use, until that is crowded
         return ".".join(str(n) for n in (240 + draw.below(15) if attempt < 16 else 1 + draw.below(254),
                                          draw.below(256), draw.below(256), 1 + draw.below(254)))
-    if kind == "phone":  # the country stays
-        return entity[:1] + "".join(str(draw.below(10)) for _ in entity[1:])
+    if kind == "phone":  # the country stays: one digit from 1 and 7 on, two at least elsewhere
+        country = 1 if entity[0] in "17" else 2
+        return entity[:country] + "".join(str(draw.below(10)) for _ in entity[country:])
     if kind == "card":  # valid numbers stay valid
         body = "".join(str(draw.below(10)) for _ in entity[:-1])
         valid = str(-_luhn(body + "0") % 10)

@@ -60,17 +60,22 @@ class VantageTree:
         vectors = self.vectors.astype(np.float64)
         norms = (vectors ** 2).sum(axis=1)
         own = (queries ** 2).sum(axis=1)
-        # Up to k - 1 nearer ones and k + 1 copies at the last distance have to fit.
+        # Distances within rounding of each other count as ties here, which ids decide; the exact
+        # distances settle the order at the end, for which a few more than k are kept.
         keep = 2 * k
+        grain = 1e-12 * max(norms.max(initial=0), own.max(initial=0))
         best = np.full((len(queries), keep), np.inf)
         place = np.full((len(queries), keep), -1)
 
         def scan(low: int, high: int, rows: np.ndarray) -> None:
             near = own[rows, None] + norms[low:high] - 2 * queries[rows] @ vectors[low:high].T
             near[ids[rows, None] == self.ids[low:high]] = np.inf
+            near = np.round(np.maximum(near, 0) / grain) * grain
+            better = (near <= best[rows].max(axis=1)[:, None]).any(axis=1)
+            rows, near = rows[better], near[better]
             distance = np.hstack([best[rows], near])
             where = np.hstack([place[rows], np.broadcast_to(np.arange(low, high), near.shape)])
-            chosen = np.argpartition(distance, keep - 1, axis=1)[:, :keep]
+            chosen = np.lexsort((self.ids[where], distance))[:, :keep]
             best[rows] = np.take_along_axis(distance, chosen, 1)
             place[rows] = np.take_along_axis(where, chosen, 1)
 

@@ -3,7 +3,9 @@
 Reading plans one task per group of files. Each record's headers are parsed
 first and tested against the filters Spark pushes down; payloads nobody asked
 for are skipped over, not read. Writing gives one file per task, visible only
-once the whole job has succeeded.
+once the whole job has succeeded. Records are gzip members of their own, as the
+format recommends; an extra field, which other readers ignore, states a
+member's length, so that skipping one needs no decompression.
 """
 
 from __future__ import annotations
@@ -11,7 +13,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,6 +53,47 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
+def _member(record: bytes) -> bytes:
+    """A gzip member whose extra field SL holds its whole length."""
+    packer = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS)
+    body = packer.compress(record) + packer.flush()
+    tail = struct.pack("<II", zlib.crc32(record), len(record) & 0xFFFFFFFF)
+    head = b"\x1f\x8b\x08\x04" + bytes(5) + b"\xff" + struct.pack("<H2sH", 12, b"SL", 8)
+    return head + struct.pack("<Q", len(head) + 8 + len(body) + len(tail)) + body + tail
+
+
+class _Inflated(io.RawIOBase):
+    """The content of the gzip member a file stands at, inflated no further than it is read."""
+
+    def __init__(self, file):
+        self.file, self.start = file, file.tell()
+        self.unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        head = file.read(24)
+        file.seek(self.start)
+        self.length = struct.unpack("<Q", head[16:24])[0] if head[3:4] == b"\x04" and head[12:14] == b"SL" else None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target) -> int:
+        out = b""
+        while not out and not self.unpacker.eof:
+            packed = self.unpacker.unconsumed_tail or self.file.read(4096)
+            if not packed:
+                raise EOFError("the archive ends inside a record")
+            out = self.unpacker.decompress(packed, len(target))
+        target[: len(out)] = out
+        return len(out)
+
+    def skip(self) -> None:
+        """Move the file to the next member."""
+        if self.length is None:
+            while self.read(1 << 16):
+                pass
+            self.length = self.file.tell() - len(self.unpacker.unused_data) - self.start
+        self.file.seek(self.start + self.length)
+
+
 def encode_record(row) -> bytes:
     """One response with its payload, or one revisit with the HTTP headers only."""
     payload = bytes(row["payload"] or b"")
@@ -69,42 +114,63 @@ def encode_record(row) -> bytes:
     return head.encode() + block + b"\r\n\r\n"
 
 
-def _fields(file) -> dict[str, str]:
-    """Header lines up to the blank one, names in lower case."""
-    out = {}
-    while line := file.readline().rstrip(b"\r\n"):
+def _fields(file) -> tuple[dict[str, str], int]:
+    """Header lines up to the blank one, names in lower case, and their length in bytes."""
+    out, size = {}, 0
+    while line := file.readline():
+        size += len(line)
+        if not line.strip():
+            break
         name, _, value = line.decode("utf-8", "replace").partition(":")
         out[name.strip().lower()] = value.strip()
-    return out
+    return out, size
 
 
-def read_records(file, wanted, payloads: bool) -> Iterator[tuple]:
-    """Rows of SCHEMA from an open, seekable archive.
+def _record(file, wanted, payloads: bool) -> tuple[tuple | None, int] | None:
+    """The next record's row, if wanted, and how many bytes of its block are left; None at the end.
 
-    ``wanted`` tests a record's header values before its block is touched.
+    ``wanted`` tests the record's header values before its block is touched.
     """
-    while version := file.readline():
-        if not version.strip():
-            continue
-        if not version.startswith(b"WARC/"):
-            raise ValueError(f"no WARC record at byte {file.tell() - len(version)}")
-        headers = _fields(file)
-        end = file.tell() + int(headers.get("content-length", 0))
-        values = {column: headers.get(name) for column, name in HEADERS.items()}
-        for column in ("record_id", "refers_to"):
-            values[column] = values[column] and values[column].strip("<>")
-        values["payload_digest"] = values["payload_digest"] and values["payload_digest"].removeprefix("sha1:")
-        if wanted(values):
-            size = payload = None
-            if "application/http" in headers.get("content-type", ""):
-                file.readline()
-                size = int(_fields(file).get("content-length", end - file.tell()))
-            if payloads and values["record_type"] != "revisit":
-                payload = file.read(end - file.tell())
-                if values["payload_digest"] and values["payload_digest"] != _sha1(payload):
-                    raise ValueError(f"payload of {values['record_id']} doesn't have its digest")
-            yield (*values.values(), size, payload)
-        file.seek(end)
+    while (version := file.readline()) and not version.strip():
+        pass
+    if not version:
+        return None
+    if not version.startswith(b"WARC/"):
+        raise ValueError("no WARC record where one should begin")
+    headers, _ = _fields(file)
+    left = int(headers.get("content-length", 0))
+    values = {column: headers.get(name) for column, name in HEADERS.items()}
+    for column in ("record_id", "refers_to"):
+        values[column] = values[column] and values[column].strip("<>")
+    values["payload_digest"] = values["payload_digest"] and values["payload_digest"].removeprefix("sha1:")
+    if not wanted(values):
+        return None, left
+    size = payload = None
+    if "application/http" in headers.get("content-type", ""):
+        left -= len(file.readline())
+        http, length = _fields(file)
+        left -= length
+        size = int(http.get("content-length", left))
+    if payloads and values["record_type"] != "revisit":
+        payload, left = file.read(left), 0
+        if values["payload_digest"] and values["payload_digest"] != _sha1(payload):
+            raise ValueError(f"payload of {values['record_id']} doesn't have its digest")
+    return (*values.values(), size, payload), left
+
+
+def read_records(file, wanted, payloads: bool) -> Iterator[tuple]:
+    """Rows of SCHEMA from an open archive, plain or with a gzip member for each record."""
+    while head := file.read(2):
+        file.seek(-len(head), io.SEEK_CUR)
+        member = _Inflated(file) if head == b"\x1f\x8b" else None
+        content = io.BufferedReader(member, 4096) if member else file
+        found = _record(content, wanted, payloads)
+        if found and found[0]:
+            yield found[0]
+        if member:
+            member.skip()
+        elif found:
+            file.seek(found[1], io.SEEK_CUR)
 
 
 @dataclass
@@ -132,7 +198,7 @@ class _Reader(DataSourceReader):
 
     def partitions(self):
         system, path = _open(self.path)
-        files = [f for f in system.get_file_info(fs.FileSelector(path)) if f.path.endswith(".warc")]
+        files = [f for f in system.get_file_info(fs.FileSelector(path)) if f.path.endswith((".warc", ".warc.gz"))]
         groups, size = [[]], 0
         for f in sorted(files, key=lambda f: f.path):
             if groups[-1] and size + f.size > GROUP_BYTES:
@@ -166,14 +232,14 @@ class _Writer(DataSourceWriter):
         out = f"{path.rstrip('/')}/.{self.job}-{uuid.uuid4().hex}"
         with system.open_output_stream(out) as file:
             for row in rows:
-                file.write(encode_record(row))
+                file.write(_member(encode_record(row)))
         return _Written(out)
 
     def commit(self, messages):
         system, path = _open(self.path)
         system.create_dir(path, recursive=True)
         for i, message in enumerate(m for m in messages if m is not None):
-            system.move(message.path, f"{path.rstrip('/')}/part-{i:05d}-{self.job}.warc")
+            system.move(message.path, f"{path.rstrip('/')}/part-{i:05d}-{self.job}.warc.gz")
 
     def abort(self, messages):
         system, _ = _open(self.path)
