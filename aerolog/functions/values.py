@@ -67,7 +67,9 @@ def exact_mean_of(total: Column, n: Column, in_scale: int = 4, out_scale: int =
     shift = 10 ** (out_scale - in_scale)
     units = (F.abs(total) * F.lit(10 ** in_scale)).cast("decimal(38,0)") * F.lit(shift)
     two_n = F.lit(2) * n
-    q = F.floor((F.lit(2) * units + n) / two_n).cast("decimal(20,0)")
+    # Without its remainder the division is exact; otherwise the quotient is rounded before floor sees it.
+    doubled = F.lit(2) * units + n
+    q = F.floor((doubled - doubled % two_n) / two_n).cast("decimal(20,0)")
     signed = F.when(total < 0, -q).otherwise(q)
     out = MEAN if (in_scale, out_scale) == (4, 8) else f"decimal(38,{out_scale})"
     # A narrow step keeps the product's scale: decimal(20,0) * decimal(9,8).

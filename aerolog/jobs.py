@@ -8,6 +8,8 @@ folder under the session's checkpoint root and return the stored rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.plans import dashboards as dash
@@ -319,9 +321,16 @@ def unnest_page_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paged_page_scan(spark: SparkSession, folder: str, max_pages: int | None = None) -> DataFrame:
-    """Records read by paging through each poll until an empty page."""
+    """Records read by paging through each poll until an empty page.
+
+    The polls that failed are published beside them as the table failed_polls
+    of a fresh work folder, whose place is logged.
+    """
     from aerolog.sources.pages import paged_records
-    records, _ = paged_records(_pages(spark, folder), max_pages)
+    records, polls = paged_records(_pages(spark, folder), max_pages)
+    reports = Warehouse(spark, work_dir(spark, "paged-scan"))
+    failed = reports.overwrite(polls.where("failed").select("poll_id"), "failed_polls")
+    logging.getLogger(__name__).info("%d failed polls listed in %s", failed.count(), reports.path("failed_polls"))
     return records
 
 
@@ -333,21 +342,17 @@ def failed_polls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filtered_poll_scan(spark: SparkSession, folder: str, filters: dict | None = None) -> DataFrame:
-    """Scanned records equal to given field values (default: the hot city's state).
-
-    Without explicit filters the job filters on the state of the city with
-    the most landed rows, found by an aggregate over the raw log.
-    """
+    """Scanned records equal to given field values (default: the state most records name)."""
     from pyspark.sql import functions as F
 
     from aerolog.functions.json_fields import field_text, parse_record
     from aerolog.sources.pages import paged_records, record_matches
+    records, _ = paged_records(_pages(spark, folder))
     if not filters:
-        top = (_raw(spark, folder).select(field_text(parse_record("record"), "state").alias("s"))
+        top = (records.select(field_text(parse_record("record"), "state").alias("s"))
                .where(F.col("s").isNotNull()).groupBy("s").count()
                .orderBy(F.desc("count"), "s").first())
         filters = {"state": top["s"]} if top else {"state": ""}
-    records, _ = paged_records(_pages(spark, folder))
     return records.where(record_matches(F.col("record"), filters))
 
 
@@ -448,15 +453,13 @@ def _split(spark: SparkSession, folder: str):
 def merge_batch_into_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact built from the log before the busiest batch, then that batch merged in.
 
-    The merge runs twice to show it is idempotent; the result equals the fact
-    of every row up to and including the batch.
+    The result equals the fact of every row up to and including the batch.
     """
     from aerolog.plans.incremental import FactStore
     before, batch = _split(spark, folder)
     store = FactStore(spark, work_dir(spark, "fact-store") + "/fct_air_quality")
     store.build(before)
     store.merge(batch)
-    store.merge(batch)
     return store.read()
 
 

@@ -1,42 +1,25 @@
-"""Classifying values into ordered bands and reading small lookup tables."""
+"""Classifying values into ordered bands."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup table is folded into an expression only up to this many rows; the
-# size is checked before anything is collected.
-MAX_LOOKUP_ROWS = 10_000
-
-
-def collect_small(df: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> list:
-    """Collect a lookup table after proving it has at most ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup table has more than {limit} rows; join it instead")
-    return rows
-
-
 UNKNOWN_BAND = "Unknown"
 
 
-def band_expression(value: Column, bands: list) -> Column:
-    """The band of ``value``: the lowest-ordered band whose upper bound is null
-    or at least the value, for values of zero and above; 'Unknown' otherwise.
+def with_band(df: DataFrame, value: str, bands: DataFrame, name: str) -> DataFrame:
+    """Append the band of ``value``: the lowest-ordered band whose upper bound is
+    null or at least the value, for values of zero and above; 'Unknown' otherwise.
 
-    ``bands`` are rows with ``band``, ``band_order`` and ``upper_bound``.
+    ``bands`` has ``band``, ``band_order`` and ``upper_bound``; the plan gathers
+    it into one sorted array that every row looks its band up in.
     """
-    expr = F.when(value.isNull() | (value < 0), F.lit(UNKNOWN_BAND))
-    for b in sorted(bands, key=lambda r: r["band_order"]):
-        cond = F.lit(True) if b["upper_bound"] is None else (value <= F.lit(b["upper_bound"]))
-        expr = expr.when(cond, F.lit(b["band"]))
-    return expr.otherwise(F.lit(UNKNOWN_BAND))
-
-
-def band_order_expression(band: Column, bands: list) -> Column:
-    """The order of a band name (0 for 'Unknown')."""
-    expr = F.when(band == UNKNOWN_BAND, F.lit(0))
-    for b in bands:
-        expr = expr.when(band == F.lit(b["band"]), F.lit(int(b["band_order"])))
-    return expr
+    table = bands.agg(F.sort_array(F.collect_list(F.struct("band_order", "upper_bound", "band"))).alias("_bands"))
+    return (df.crossJoin(F.broadcast(table))
+            .withColumn(name, _band_of(F.col(value), F.col("_bands"))).drop("_bands"))
+
+
+def _band_of(value: Column, bands: Column) -> Column:
+    holds = F.filter(bands, lambda b: b["upper_bound"].isNull() | (value <= b["upper_bound"]))
+    return F.when(value >= 0, F.coalesce(F.get(holds, F.lit(0))["band"], F.lit(UNKNOWN_BAND))).otherwise(UNKNOWN_BAND)

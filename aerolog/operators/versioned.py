@@ -1,0 +1,76 @@
+"""A Parquet table whose parts are replaced by new files before the old ones are let go.
+
+Every change writes its rows to a folder of its own and then adds a manifest
+that says which folder holds each part. Readers use the newest manifest, so a
+run that stops at any point leaves the table as it was before or after the
+change, never between.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    """``part`` gives the part a row belongs to; by default the table has one."""
+
+    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.part = F.lit("all") if part is None else part.cast("string")
+
+    def _hadoop(self, name: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _manifests(self) -> list[str]:
+        fs, folder = self._hadoop("_manifests")
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(n for n in names if n.endswith(".json"))
+
+    def _manifest(self) -> dict | None:
+        names = self._manifests()
+        if not names:
+            return None
+        fs, path = self._hadoop(f"_manifests/{names[-1]}")
+        with_close = fs.open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(with_close, "UTF-8"))
+        finally:
+            with_close.close()
+
+    def exists(self) -> bool:
+        return bool(self._manifests())
+
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts."""
+        from pyspark.sql.types import StructType
+        manifest = self._manifest()
+        if manifest is None:
+            raise FileNotFoundError(f"nothing was written to {self.path} yet")
+        schema = StructType.fromJson(manifest["schema"])
+        held = manifest["parts"]
+        paths = [f"{self.path}/{held[p]}/part={p}" for p in (held if parts is None else parts) if p in held]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace(self, rows: DataFrame, parts: list[str] | None = None) -> None:
+        """Put ``rows`` in the place of the given parts, or of the whole table."""
+        old = self._manifest() if parts is not None else None
+        version = uuid.uuid4().hex
+        (rows.withColumn("part", self.part).hint("rebalance", "part")
+         .write.partitionBy("part").parquet(f"{self.path}/{version}"))
+        fs, folder = self._hadoop(version)
+        new = {f.getPath().getName().removeprefix("part="): version for f in fs.listStatus(folder)
+               if f.getPath().getName().startswith("part=")}
+        kept = {p: v for p, v in (old["parts"] if old else {}).items() if p not in set(parts or [])}
+        content = json.dumps({"schema": rows.schema.jsonValue(), "parts": kept | new})
+        number = int(self._manifests()[-1].split(".")[0]) + 1 if self.exists() else 0
+        fs, draft = self._hadoop(f"_manifests/.{version}")
+        out = fs.create(draft, False)
+        out.write(bytearray(content.encode()))
+        out.close()
+        if not fs.rename(draft, self._hadoop(f"_manifests/{number:012d}.json")[1]):
+            raise RuntimeError(f"another writer changed {self.path} meanwhile")

@@ -1,10 +1,10 @@
 """Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
 
-Each statement lives in ``plans/sql/<query>.sql`` and runs over the input
-tables registered as views under their names. Shared steps (staging, fact,
-daily and latest marts) are their own files and are prepended as CTEs.
-``{mean(x)}`` expands to a mean rounded half away from zero to 8 decimals,
-computed exactly from the sum and count.
+Each statement lives in ``plans/sql/<query>.sql``. It runs over the input
+tables and over the library's own staging, fact and mart tables, registered as
+views ``staged``, ``fact``, ``daily`` and ``latest``. ``{mean(x)}`` expands to a
+mean rounded half away from zero to 8 decimals, computed exactly from the sum
+and count.
 """
 
 from __future__ import annotations
@@ -13,16 +13,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-
-# Shared steps, in dependency order.
-_STEPS = ("staged", "fact", "daily", "latest")
-_STEP_FILES = {"staged": "staged", "fact": "reading_facts", "daily": "city_daily",
-               "latest": "city_latest"}
-_DEPENDS = {"staged": (), "fact": ("staged",), "daily": ("fact",), "latest": ("fact",)}
-
-# Queries whose own statement is a shared step.
-_STEP_QUERIES = {"staged_readings": "staged", "reading_facts": "fact",
-                 "city_daily": "daily", "city_latest": "latest"}
+MODEL_VIEWS = ("staged", "fact", "daily", "latest")
 
 
 def _mean(expr: str) -> str:
@@ -34,45 +25,18 @@ def _mean(expr: str) -> str:
             f" AS DECIMAL(16,8))")
 
 
-def _expand(sql: str) -> str:
-    return re.sub(r"\{mean\(([^{}]*)\)\}", lambda m: _mean(m.group(1)), sql)
-
-
-def _read(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def statement(query: str) -> str:
+    """The DuckDB statement of one query."""
+    text = (SQL_DIR / f"{query}.sql").read_text()
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
-    return _expand("\n".join(lines)).strip().rstrip(";")
-
+    return re.sub(r"\{mean\(([^{}]*)\)\}", lambda m: _mean(m.group(1)), "\n".join(lines)).strip().rstrip(";")
 
-def _needed(sql: str) -> list[str]:
-    wanted: set[str] = set()
-
-    def add(step: str) -> None:
-        if step in wanted:
-            return
-        wanted.add(step)
-        for dep in _DEPENDS[step]:
-            add(dep)
-
-    for step in _STEPS:
-        if re.search(rf"\b(FROM|JOIN)\s+{step}\b", sql):
-            add(step)
-    return [s for s in _STEPS if s in wanted]
-
-
-def statement(query: str) -> str:
-    """The full DuckDB statement of one query."""
-    if query in _STEP_QUERIES:
-        step = _STEP_QUERIES[query]
-        body = f"SELECT * FROM {step}"
-    else:
-        body = _read(query)
-    ctes = [f"{s} AS (\n{_read(_STEP_FILES[s])}\n)" for s in _needed(body)]
-    return ("WITH " + ",\n".join(ctes) + "\n" + body) if ctes else body
 
+def oracle_statements(models: bool = True) -> dict[str, str]:
+    """Every query with reference SQL, mapped to its statement.
 
-def oracle_statements() -> dict[str, str]:
-    """Every query with reference SQL, mapped to its statement."""
-    names = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-    names = [n for n in names if n not in ("staged",)] + ["staged_readings"]
-    return {n: statement(n) for n in names}
+    Without ``models`` only those that read nothing but input tables.
+    """
+    found = {p.stem: statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}
+    uses_models = re.compile(rf"\b(FROM|JOIN)\s+({'|'.join(MODEL_VIEWS)})\b", re.IGNORECASE)
+    return {n: sql for n, sql in found.items() if models or not uses_models.search(sql)}

@@ -7,14 +7,11 @@ always the pair (state, city).
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog.functions.values import exact_mean, exact_mean_of
-from aerolog.operators.bands import (MAX_LOOKUP_ROWS, UNKNOWN_BAND, band_expression,
-                                     collect_small)
+from aerolog.operators.bands import UNKNOWN_BAND, with_band
 from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import latest_per_key, nearest_rank_by_counts
 from aerolog.plans.marts import valued_facts
@@ -35,16 +32,12 @@ def severity_distribution(maximum: DataFrame, bands: DataFrame) -> DataFrame:
     """Number and share of cities per severity band of their current level.
 
     Every band appears, plus 'Unknown' (order 0) for null or negative levels.
-    The band table is folded into one expression after its size is checked.
     """
-    band_rows = collect_small(bands.select("band", "band_order", "upper_bound"))
-    counted = (maximum.select(band_expression(F.col("max_aqi"), band_rows).alias("severity"))
+    counted = (with_band(maximum, "max_aqi", bands, "severity")
                .groupBy("severity").agg(F.count(F.lit(1)).alias("n")))
-    spark = maximum.sparkSession
-    all_bands = spark.createDataFrame(
-        [(UNKNOWN_BAND, 0)] + [(r["band"], int(r["band_order"])) for r in band_rows],
-        "severity string, band_order int")
-    joined = all_bands.join(F.broadcast(counted), "severity", "left")
+    unknown = maximum.sparkSession.createDataFrame([(UNKNOWN_BAND, 0)], "severity string, band_order int")
+    all_bands = unknown.unionByName(bands.select(F.col("band").alias("severity"), F.col("band_order").cast("int")))
+    joined = all_bands.join(counted, "severity", "left")
     total = F.sum(F.coalesce(F.col("n"), F.lit(0))).over(Window.partitionBy())
     return joined.select(
         "severity", "band_order",
@@ -89,42 +82,32 @@ def _list_selects(values: F.Column, column: F.Column) -> F.Column:
     return values.isNull() | F.coalesce(F.array_contains(values, column), F.lit(False))
 
 
-def _lists_select() -> F.Column:
-    return (_list_selects(F.col("states"), F.col("state"))
-            & _list_selects(F.col("cities"), F.col("city"))
-            & _list_selects(F.col("pollutants"), F.col("pollutant_id")))
-
-
-def _view_selects() -> F.Column:
-    return (_lists_select()
-            & (F.col("day_from").isNull() | (F.col("day") >= F.col("day_from")))
-            & (F.col("day_to").isNull() | (F.col("day") <= F.col("day_to"))))
-
-
-def dashboard_filter(daily: DataFrame, views: DataFrame,
-                     broadcast_limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
+def dashboard_filter(daily: DataFrame, views: DataFrame) -> DataFrame:
     """Apply every saved view's selections to the daily city statistics.
 
-    Saved views are a small table: after its size is checked it is broadcast
-    and each daily row is tested against every view. Beyond the limit, views
-    are expanded to one row per selected day and joined to the daily rows on
-    the day (an equi-join), so no row pair is formed without a common day.
+    A view is looked up by the values of its first list (cities, states or
+    pollutants), so daily rows meet only views that name their value; a view
+    without lists meets every row, as it selects them all. The other lists and
+    the day range are checked on the pairs found.
     """
-    v = views.select("filter_id", "states", "cities", "pollutants", "day_from", "day_to")
-    out_cols = ["filter_id", "city", "state", "country", "pollutant_id", "day",
-                "avg_value_day", "p95_value_day", "n_obs"]
-    n_views = v.limit(broadcast_limit + 1).count()
-    if n_views <= broadcast_limit:
-        return daily.join(F.broadcast(v), _view_selects(), "inner").select(*out_cols)
-    # The open ends of a day range stop at the first and last day present.
-    lo, hi = daily.agg(F.min("day"), F.max("day")).first()
-    if lo is None:
-        lo = hi = datetime.date(1970, 1, 1)
-    days = (v.withColumn("day", F.explode(F.sequence(
-                F.greatest(F.coalesce("day_from", F.lit(lo)), F.lit(lo)),
-                F.least(F.coalesce("day_to", F.lit(hi)), F.lit(hi)))))
-            .drop("day_from", "day_to"))
-    return daily.join(days, "day").where(_lists_select()).select(*out_cols)
+    lists = (("cities", "city"), ("states", "state"), ("pollutants", "pollutant_id"))
+    chosen = F.lit("")
+    values = F.array(F.lit(""))
+    for name, column in reversed(lists):
+        chosen = F.when(F.col(name).isNotNull(), column).otherwise(chosen)
+        values = F.when(F.col(name).isNotNull(), F.array_distinct(F.array_compact(name))).otherwise(values)
+    keyed = views.select("filter_id", "states", "cities", "pollutants", "day_from", "day_to",
+                         chosen.alias("_by"), F.explode(values).alias("_value"))
+    rows = daily.select("*", F.explode(F.array(
+        F.struct(F.lit("").alias("_by"), F.lit("").alias("_value")),
+        *[F.struct(F.lit(c).alias("_by"), F.col(c).alias("_value")) for _, c in lists])).alias("_k")).select(
+        *daily.columns, "_k.*")
+    selected = rows.join(keyed, ["_by", "_value"])
+    for name, column in lists:
+        selected = selected.where(_list_selects(F.col(name), F.col(column)))
+    return selected.where((F.col("day_from").isNull() | (F.col("day") >= F.col("day_from")))
+                          & (F.col("day_to").isNull() | (F.col("day") <= F.col("day_to")))).select(
+        "filter_id", "city", "state", "country", "pollutant_id", "day", "avg_value_day", "p95_value_day", "n_obs")
 
 
 def state_city_drilldown(fact: DataFrame) -> DataFrame:
@@ -172,9 +155,8 @@ def national_daily_p95(fact: DataFrame) -> DataFrame:
 
 def band_readings(fact: DataFrame, bands: DataFrame) -> DataFrame:
     """Readings per city, pollutant, day and severity band of their value."""
-    band_rows = collect_small(bands.select("band", "band_order", "upper_bound"))
-    return (fact.select("state", "city", "pollutant_id", F.to_date("observed_at").alias("day"),
-                        band_expression(F.col("avg_value"), band_rows).alias("band"))
+    return (with_band(fact, "avg_value", bands, "band")
+            .select("state", "city", "pollutant_id", F.to_date("observed_at").alias("day"), "band")
             .groupBy("state", "city", "pollutant_id", "day", "band")
             .agg(F.count(F.lit(1)).alias("n_readings")))
 

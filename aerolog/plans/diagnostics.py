@@ -305,27 +305,20 @@ def exceedance_episodes(fact: DataFrame, pollutant: str = "PM2.5",
                         threshold: float = 60) -> DataFrame:
     """Runs of consecutive hourly readings above a threshold at each station.
 
-    Over each station's series, a run breaks at any reading at or below the
-    threshold or without value, and wherever the next reading is not exactly
-    one hour later (gaps and islands with a running sum).
+    Only readings above the threshold are ranked, per station and offset within
+    the hour. In an unbroken run the hour grows with the rank, so their
+    difference names the run; any missing, low or valueless hour changes it.
     """
     key = ("station", "city", "state")
-    rows = fact.where(F.col("pollutant_id") == F.lit(pollutant)).select(
-        *key, "observed_at", "avg_value",
-        F.coalesce(F.col("avg_value") > F.lit(threshold), F.lit(False)).alias("_hot"))
-    w = Window.partitionBy(*key).orderBy("observed_at")
-    prev_hot = F.lag("_hot").over(w)
-    prev_time = F.lag("observed_at").over(w)
-    starts = rows.select("*", (F.col("_hot") & ~(F.coalesce(prev_hot, F.lit(False))
-                               & (prev_time == F.col("observed_at") - F.expr("INTERVAL 1 HOUR"))))
-                         .cast("int").alias("_start"))
-    runs = starts.select("*", F.sum("_start").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"))
-    return (runs.where(F.col("_hot")).groupBy(*key, "_run")
+    seconds = F.unix_seconds(F.col("observed_at").cast("timestamp"))
+    hot = fact.where((F.col("pollutant_id") == F.lit(pollutant)) & (F.col("avg_value") > F.lit(threshold))).select(
+        *key, "observed_at", "avg_value", (seconds % 3600).alias("_offset"), F.floor(seconds / 3600).alias("_hour"))
+    rank = F.dense_rank().over(Window.partitionBy(*key, "_offset").orderBy("_hour"))
+    return (hot.withColumn("_run", F.col("_hour") - rank).groupBy(*key, "_offset", "_run")
             .agg(F.min("observed_at").alias("episode_start"),
                  F.max("observed_at").alias("episode_end"),
                  F.count(F.lit(1)).alias("n_hours"), F.max("avg_value").alias("peak"))
-            .drop("_run"))
+            .drop("_offset", "_run"))
 
 
 def city_name_variants(fact: DataFrame) -> DataFrame:

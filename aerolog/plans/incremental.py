@@ -1,16 +1,14 @@
 """Keeping the fact and marts current batch by batch, without full rebuilds.
 
-The fact store is Parquet partitioned by the reading's day and keeps each
-row's fingerprint, so a merge can apply the fact rule (newest landing, then
-greatest fingerprint) between stored and new versions. A batch only touches
-the days its readings fall on: those partitions are read, merged, written to
-the checkpoint folder (cutting the lineage to the files about to be replaced)
-and swapped in with dynamic partition overwrite. Merging is idempotent, which
-makes replays and stream restarts safe.
-
-The daily and latest marts are small next to the fact (one row per city,
-pollutant and day, or per city and pollutant). Only the groups a batch
-touches are recomputed; the stored mart keeps every other row.
+The fact store keeps each row's fingerprint, so a merge can apply the fact rule
+(newest landing, then greatest fingerprint) between stored and new versions. It
+is split into blocks of six hours, and a batch rewrites only the blocks its
+readings fall on. The daily mart is split by day. Every store switches to new
+files only once they are complete.
+
+A merge returns the stored version of every reading the batch mentions, whether
+the merge changed it or not: a batch that is replayed after a stop therefore
+updates the marts just as it would have the first time.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import functions as F
 
 from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import latest_per_key
+from aerolog.operators.versioned import VersionedTable
 from aerolog.plans.facts import dq_flag, version_order
 from aerolog.plans.marts import city_daily
 from aerolog.plans.staging import staged_readings
@@ -45,107 +44,93 @@ def batch_versions(raw_batch: DataFrame) -> DataFrame:
     return kept.withColumn("dq_flag", dq_flag(F.col("avg_value"))).select(*STORE_COLUMNS)
 
 
+def _values(df: DataFrame, column) -> list[str]:
+    """Distinct parts a batch touches: one value per block of time."""
+    return [r[0] for r in df.select(column.cast("string")).distinct().collect()]
+
+
 class FactStore:
-    """The reading fact, stored by day, maintained by merging batches."""
+    """The reading fact, maintained by merging batches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _write(self, rows: DataFrame) -> None:
-        (rows.withColumn("day", F.to_date("observed_at")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+        self.block = F.concat_ws("-", F.to_date("observed_at"), F.floor(F.hour("observed_at") / 6))
+        self.table = VersionedTable(spark, path, self.block)
 
     def exists(self) -> bool:
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
-
-    def stored(self) -> DataFrame:
-        """Stored rows with their fingerprint and day."""
-        return self.spark.read.parquet(self.path)
+        return self.table.exists()
 
     def read(self) -> DataFrame:
         """The fact table."""
-        return self.stored().select(*FACT_COLUMNS)
+        return self.table.read().select(*FACT_COLUMNS)
+
+    def read_days(self, days: list[str]) -> DataFrame:
+        """The facts of some days."""
+        return self.table.read([f"{d}-{block}" for d in days for block in range(4)]).select(*FACT_COLUMNS)
 
     def build(self, raw: DataFrame) -> None:
         """Create the store from a whole raw log."""
-        self._write(batch_versions(raw))
+        self.table.replace(batch_versions(raw))
 
     def merge(self, raw_batch: DataFrame) -> DataFrame:
-        """Merge new raw rows; returns the changed rows (new or replacing versions).
-
-        Only the days the batch touches are read and rewritten.
-        """
+        """Merge new raw rows; returns what is now stored of every reading they mention."""
         incoming = batch_versions(raw_batch).checkpoint()
-        days = [r[0] for r in incoming.select(F.to_date("observed_at")).distinct().collect()]
-        if not days:
-            return incoming
-        if self.exists():
-            current = self.stored().where(F.col("day").isin(days)).select(*STORE_COLUMNS)
-        else:
-            current = self.spark.createDataFrame([], incoming.schema)
-        merged = latest_per_key(current.unionByName(incoming), READING_KEY, version_order())
-        merged = merged.checkpoint()
-        changed = _semi(incoming, merged.select(*READING_KEY, "ingested_at", "record_hash"),
-                        (*READING_KEY, "ingested_at", "record_hash"))
-        changed = _anti(changed, current.select(*READING_KEY, "ingested_at", "record_hash"),
-                        (*READING_KEY, "ingested_at", "record_hash")).checkpoint()
-        self._write(merged)
-        return changed
+        blocks = _values(incoming, self.block)
+        if not self.exists():
+            self.table.replace(incoming)
+        elif blocks:
+            versions = self.table.read(blocks).select(*STORE_COLUMNS).unionByName(incoming)
+            self.table.replace(latest_per_key(versions, READING_KEY, version_order()).select(*STORE_COLUMNS), blocks)
+        return _semi(self.table.read(blocks), incoming, READING_KEY).checkpoint()
 
 
 class DailyStore:
     """The daily city statistics, recomputed per touched city-day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, path, F.col("day"))
+
+    def exists(self) -> bool:
+        return self.table.exists()
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*DAILY_COLUMNS)
+        return self.table.read().select(*DAILY_COLUMNS)
 
     def build(self, fact: DataFrame) -> None:
-        city_daily(fact).write.mode("overwrite").parquet(self.path)
+        self.table.replace(city_daily(fact))
 
-    def upsert(self, facts: FactStore, changed: DataFrame) -> DataFrame:
-        """Recompute the city-days ``changed`` fact rows fall on; returns the table.
+    def upsert(self, facts: FactStore, touched: DataFrame) -> DataFrame:
+        """Recompute the city-days that ``touched`` fact rows fall on; returns the table.
 
-        Groups left without readings disappear; untouched groups stay.
+        Groups left without readings disappear; untouched groups stay, and
+        untouched days aren't rewritten.
         """
-        touched = (changed.select("city", "state", "pollutant_id",
-                                  F.to_date("observed_at").alias("day")).distinct().checkpoint())
-        days = [r[0] for r in touched.select("day").distinct().collect()]
-        if not days:
-            return self.read()
-        fact_days = facts.stored().where(F.col("day").isin(days)).select(*FACT_COLUMNS)
-        fresh = _semi(city_daily(_semi(fact_days.withColumn("day", F.to_date("observed_at")),
-                                       touched, DAILY_GROUP).drop("day")),
-                      touched, DAILY_GROUP)
-        kept = _anti(self.read(), touched, DAILY_GROUP)
-        table = kept.unionByName(fresh).checkpoint()
-        table.write.mode("overwrite").parquet(self.path)
+        groups = (touched.select("city", "state", "pollutant_id",
+                                 F.to_date("observed_at").alias("day")).distinct().checkpoint())
+        days = _values(groups, F.col("day"))
+        if days:
+            readings = facts.read_days(days).withColumn("day", F.to_date("observed_at"))
+            fresh = city_daily(_semi(readings, groups, DAILY_GROUP).drop("day"))
+            kept = _anti(self.table.read(days), groups, DAILY_GROUP)
+            self.table.replace(kept.unionByName(fresh), days)
         return self.read()
 
 
 class LatestStore:
-    """The latest reading per city and pollutant, updated from changed facts.
+    """The latest reading per city and pollutant, updated from touched facts.
 
-    A group's winner can only move when a changed row outranks it, or when
-    the winning reading itself gets a new version; only groups of the second
-    kind are recomputed from the stored fact.
+    A group's winner can only move when a touched row outranks it, or when
+    the winning reading itself is touched; only groups of the second kind are
+    recomputed from the stored fact.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, path)
 
-    def stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def exists(self) -> bool:
+        return self.table.exists()
 
     def read(self) -> DataFrame:
-        return self.stored().select(*LATEST_COLUMNS)
+        return self.table.read().select(*LATEST_COLUMNS)
 
     @staticmethod
     def _with_station(fact: DataFrame) -> DataFrame:
@@ -155,10 +140,10 @@ class LatestStore:
         return kept.select(*LATEST_COLUMNS, "station")
 
     def build(self, fact: DataFrame) -> None:
-        self._with_station(fact).write.mode("overwrite").parquet(self.path)
+        self.table.replace(self._with_station(fact))
 
-    def update(self, facts: FactStore, changed: DataFrame) -> DataFrame:
-        old = self.stored()
+    def upsert(self, facts: FactStore, changed: DataFrame) -> DataFrame:
+        old = self.table.read()
         groups = changed.select(*LATEST_GROUP).distinct()
         # Groups whose current winner got a new version must be recomputed.
         changed_keys = changed.select(*READING_KEY)
@@ -169,8 +154,8 @@ class LatestStore:
                       .unionByName(_anti(changed, hit, LATEST_GROUP).select(*old.columns)))
         moved = self._with_station(candidates)
         table = (_anti(old, groups, LATEST_GROUP).unionByName(moved)
-                 .unionByName(rescanned)).checkpoint()
-        table.write.mode("overwrite").parquet(self.path)
+                 .unionByName(rescanned))
+        self.table.replace(table)
         return self.read()
 
 

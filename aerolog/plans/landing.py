@@ -49,30 +49,24 @@ def first_arrivals(candidates: DataFrame, order=("poll_id", "seq"),
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-# Batch times are listed in a scan filter up to this many; beyond, the log's
-# keys are narrowed by a semi join on the batch time instead.
-MAX_LISTED_BATCHES = 10_000
-
-
-def absent_from(candidates: DataFrame, raw: DataFrame) -> DataFrame:
+def absent_from(candidates: DataFrame, raw: DataFrame, batches: DataFrame | None = None) -> DataFrame:
     """Candidates whose key is not in the raw log yet.
 
-    Only log rows landed at one of the candidates' batch times can collide,
-    so the log is narrowed to those times before the anti join: as an IN
-    filter that reaches the Parquet scan when the times are few (one per
-    poll), else by a semi join. The join never shuffles the whole log's keys.
+    Only log rows landed between the first and the last of the candidates'
+    batch times can collide; that range reaches the Parquet scan before the
+    anti join. ``batches`` may hold those times (``ingested_at``) where they
+    are known without computing the candidates.
     """
-    times = candidates.select("ingested_at").distinct()
-    listed = times.limit(MAX_LISTED_BATCHES + 1).collect()
-    keys = raw.select("record_hash", "ingested_at")
-    if len(listed) <= MAX_LISTED_BATCHES:
-        values = [r[0] for r in listed if r[0] is not None]
-        keys = keys.where(F.col("ingested_at").isin(values)) if values else keys.limit(0)
-    else:
-        keys = keys.join(times, "ingested_at", "left_semi")
+    first, last = (candidates if batches is None else batches).agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    keys = raw.select("record_hash", "ingested_at").where(F.col("ingested_at").between(F.lit(first), F.lit(last)))
     return candidates.join(keys, ["record_hash", "ingested_at"], "left_anti")
 
 
+def poll_batches(polls: DataFrame) -> DataFrame:
+    """Each poll's default batch time."""
+    return polls.select("poll_id", batch_time_of(F.col("first_fetched_at")).alias("ingested_at"))
+
+
 def poll_candidates(pages: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Every scanned record of every poll with its default batch time.
 
@@ -80,15 +74,14 @@ def poll_candidates(pages: DataFrame, max_pages: int | None = None) -> tuple[Dat
     record_hash, record, city, station.
     """
     records, polls = paged_records(pages, max_pages)
-    batch = polls.select("poll_id", batch_time_of(F.col("first_fetched_at")).alias("ingested_at"))
-    cands = with_landing_columns(records.join(batch, "poll_id"))
+    cands = with_landing_columns(records.join(poll_batches(polls), "poll_id"))
     return cands, polls
 
 
 def insert_if_absent(pages: DataFrame, raw: DataFrame) -> DataFrame:
     """Candidates of all polls that would be appended, first arrival winning."""
-    cands, _ = poll_candidates(pages)
-    kept = absent_from(first_arrivals(cands), raw)
+    cands, polls = poll_candidates(pages)
+    kept = absent_from(first_arrivals(cands), raw, poll_batches(polls))
     return kept.select("poll_id", "seq", "ingested_at", "record_hash", "record")
 
 
@@ -97,9 +90,9 @@ def ingest_counts(pages: DataFrame, raw: DataFrame) -> DataFrame:
     cands, polls = poll_candidates(pages)
     ok = cands.join(polls.where(~F.col("failed")).select("poll_id"), "poll_id", "left_semi")
     per_poll = first_arrivals(ok, order=("seq",), within=("poll_id",))
-    inserted = (absent_from(per_poll, raw).groupBy("poll_id")
+    inserted = (absent_from(per_poll, raw, poll_batches(polls)).groupBy("poll_id")
                 .agg(F.count(F.lit(1)).alias("inserted")))
-    all_polls = pages.select("poll_id").distinct()
+    all_polls = pages.select(F.col("poll_id").alias("_poll")).distinct().withColumnRenamed("_poll", "poll_id")
     return (all_polls.join(polls, "poll_id", "left").join(inserted, "poll_id", "left")
             .select("poll_id",
                     F.coalesce("fetched", F.lit(0)).cast("bigint").alias("fetched"),

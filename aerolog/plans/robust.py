@@ -25,7 +25,7 @@ def approx_distinct_stations(fact: DataFrame) -> DataFrame:
     return approx_distinct(fact, ("state",), "station", "approx_stations")
 
 
-def iterative_outlier_trim(fact: DataFrame, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
+def iterative_outlier_trim(fact: DataFrame, k: float = 3.0) -> DataFrame:
     """Daily city mean after repeatedly dropping values beyond k population SDs.
 
     Each round is one distributed aggregation over the values still kept;
@@ -39,12 +39,16 @@ def iterative_outlier_trim(fact: DataFrame, k: float = 3.0, max_rounds: int = 10
     totals = rows.groupBy(*DAY_GROUP).agg(F.count(F.lit(1)).alias("n_total"))
     kept = rows
     round_log = None
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:  # every round but the last drops a value
+        round_no += 1
         stats = kept.groupBy(*DAY_GROUP).agg(F.avg("v").alias("_m"),
-                                             F.stddev_pop("v").alias("_s"))
+                                             F.stddev_pop("v").alias("_s"),
+                                             (F.min("v") < F.max("v")).alias("_varied"))
         marked = join_on_keys(kept, stats, DAY_GROUP).select(
             *kept.columns,
-            (F.abs(F.col("v") - F.col("_m")) > F.lit(k) * F.col("_s")).alias("_drop"))
+            # Equal values never go: their mean may differ from them by rounding.
+            (F.col("_varied") & (F.abs(F.col("v") - F.col("_m")) > F.lit(k) * F.col("_s"))).alias("_drop"))
         marked = marked.checkpoint()
         dropped = (marked.where("_drop").select(*DAY_GROUP).distinct()
                    .withColumn("round", F.lit(round_no)))

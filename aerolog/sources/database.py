@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolog.schemas import RAW
 
 # Column types for a database that stores the landing log.
-RAW_COLUMN_TYPES = ("ingested_at TIMESTAMP, source VARCHAR(50), record VARCHAR(32672), "
+RAW_COLUMN_TYPES = ("ingested_at TIMESTAMP, source VARCHAR(50), record {text}, "
                     "record_hash VARCHAR(64), city VARCHAR(512), station VARCHAR(1024)")
 
 
@@ -29,10 +29,11 @@ def _table_exists(spark: SparkSession, url: str, table: str, properties: dict) -
 
 
 def write_raw_log(df: DataFrame, url: str, table: str, properties: dict | None = None,
-                  batch_size: int = 1000) -> None:
+                  batch_size: int = 1000, text_type: str = "LONGTEXT") -> None:
     """Append landing-log rows to ``table``, skipping keys it already holds.
 
-    The table is created with the log's columns if absent.
+    The table is created with the log's columns if absent; ``text_type`` is the
+    database's type for text of any length (CLOB or TEXT elsewhere).
     """
     spark = df.sparkSession
     props = dict(properties or {})
@@ -42,7 +43,7 @@ def write_raw_log(df: DataFrame, url: str, table: str, properties: dict | None =
                                    properties=props)
         rows = rows.join(existing, ["record_hash", "ingested_at"], "left_anti")
     (rows.dropDuplicates(["record_hash", "ingested_at"]).write
-     .option("createTableColumnTypes", RAW_COLUMN_TYPES)
+     .option("createTableColumnTypes", RAW_COLUMN_TYPES.format(text=text_type))
      .option("batchsize", str(batch_size))
      .option("isolationLevel", "READ_COMMITTED")
      .jdbc(url, table, mode="append", properties=props))

@@ -12,11 +12,13 @@ import duckdb
 INPUT_TABLES = ("raw_observations", "api_pages", "severity_bands", "dashboard_filters")
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str, views: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in INPUT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, path in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

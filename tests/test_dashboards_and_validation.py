@@ -9,29 +9,19 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from aerolog import jobs
-from aerolog.operators.bands import band_expression
+from aerolog.operators.bands import with_band
 from aerolog.plans.dashboards import dashboard_filter
 from aerolog.plans.diagnostics import validate_raw_records
 from aerolog.schemas import RAW
 from aerolog.tables import read_table
 
 
-def test_view_fallback_join_equals_broadcast(spark, sf001):
-    daily = jobs.city_daily_plan(spark, sf001)
-    views = read_table(spark, sf001, "dashboard_filters")
-    broadcast = dashboard_filter(daily, views)
-    expanded = dashboard_filter(daily, views, broadcast_limit=0)
-    assert broadcast.count() > 0
-    assert broadcast.exceptAll(expanded).count() == 0
-    assert expanded.exceptAll(broadcast).count() == 0
-
-
 def test_severity_band_boundaries(spark, sf001):
-    bands = read_table(spark, sf001, "severity_bands").collect()
+    bands = read_table(spark, sf001, "severity_bands")
     values = ["0", "50", "50.0001", "100", "400", "400.0001", "-0.0001", None]
     df = spark.createDataFrame([(None if v is None else Decimal(v),) for v in values],
                                "v decimal(12,4)")
-    got = [r[0] for r in df.select(band_expression(F.col("v"), bands)).collect()]
+    got = [r.band for r in with_band(df, "v", bands, "band").collect()]
     assert got == ["Good", "Good", "Satisfactory", "Satisfactory", "Very Poor", "Severe",
                    "Unknown", "Unknown"]
 
