@@ -58,12 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the session names none (a local run or a test), a private folder is
     created and registered, so that checkpoints and work tables still have a
-    home. On a cluster the setting must point at shared storage.
+    home. On a cluster the setting must name shared storage; leaving it out is
+    an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="aerolog-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -21,13 +21,15 @@ LARGE_TABLES = {"raw_observations": "record_hash", "api_pages": "page_id"}
 
 
 def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
+    """Spread a scan with fewer splits than task slots, where the session asks for it.
 
-    A large log arrives in many files and keeps its scan partitioning (no
-    shuffle); a small one stored as a single row group would otherwise run
-    every per-row expression in one task. Hashing on ``key`` spreads rows
+    Off by default: scans keep their partitioning and nothing is shuffled. With
+    ``spark.aerolog.spreadSmallScans`` set to true, a table stored as a single
+    row group doesn't run every per-row expression in one task. Hashing on ``key`` spreads rows
     evenly without the sort a round-robin repartition needs for safe retries.
     """
+    if df.sparkSession.conf.get("spark.aerolog.spreadSmallScans", "false") != "true":
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots, key) if key else df.repartition(slots)
