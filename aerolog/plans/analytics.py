@@ -13,6 +13,7 @@ from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import nearest_rank_by_counts
 from aerolog.plans.dashboards import PIVOT_COLUMNS
 from aerolog.plans.marts import valued_facts
+from aerolog.session import checkpoint_root
 
 CITY = ("state", "city")
 
@@ -41,28 +42,27 @@ def city_profile_clusters(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFra
     """Cluster cities by pollutant mix and daily cycle with k-means (MLlib).
 
     Features are standardised so that concentrations and cycle shape weigh
-    alike; k is capped by the number of cities.
+    alike. A feature a city never reported counts as average, not as clean air,
+    and stays null in the result; k is capped by the number of cities.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = city_features(fact)
+    checkpoint_root(fact.sparkSession)
+    feats = city_features(fact).checkpoint()  # one row per city, read several times below
     cols = list(PIVOT_COLUMNS.values()) + [f"h{h:02d}" for h in range(24)]
-    filled = feats.fillna(0.0, subset=cols)
-    n_cities = filled.count()
-    k = max(1, min(k, n_cities))
-    if n_cities < 2:
-        return filled.select(*CITY, F.lit(0).alias("cluster"), "n_readings",
-                             *list(PIVOT_COLUMNS.values()))
+    summary = feats.agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]).first()
+    shown = [*CITY, "cluster", "n_readings", *PIVOT_COLUMNS.values()]
+    if summary["_n"] < 2:
+        return feats.withColumn("cluster", F.lit(0)).select(*shown)
+    filled = feats.select("*", *[F.coalesce(F.col(c), F.lit(summary[c] or 0.0)).alias(f"_{c}") for c in cols])
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=cols, outputCol="_raw"),
+        VectorAssembler(inputCols=[f"_{c}" for c in cols], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
+        KMeans(featuresCol="_x", predictionCol="cluster", k=max(1, min(k, summary["_n"])), seed=seed),
     ])
-    model = pipeline.fit(filled)
-    return model.transform(filled).select(*CITY, F.col("cluster").cast("int").alias("cluster"),
-                                          "n_readings", *list(PIVOT_COLUMNS.values()))
+    return pipeline.fit(filled).transform(filled).select(*shown)
 
 
 # ------------------------------------------------------------ forecasts
