@@ -62,8 +62,12 @@ def exact_mean(col: Column | str, in_scale: int = 4, out_scale: int = 8) -> Colu
     return exact_mean_of(F.sum(c), F.count(c), in_scale, out_scale)
 
 
-def exact_mean_of(total: Column, n: Column, in_scale: int = 4, out_scale: int = 8) -> Column:
-    """Round total / n half away from zero to ``out_scale`` decimals."""
+def exact_mean_of(total: Column, n: Column, in_scale: int = 4, out_scale: int = 8,
+                  out_type: str | None = None) -> Column:
+    """Round total / n half away from zero to ``out_scale`` decimals.
+
+    ``out_type`` widens the result where means can exceed the values' own range.
+    """
     shift = 10 ** (out_scale - in_scale)
     units = (F.abs(total) * F.lit(10 ** in_scale)).cast("decimal(38,0)") * F.lit(shift)
     two_n = F.lit(2) * n
@@ -71,7 +75,7 @@ def exact_mean_of(total: Column, n: Column, in_scale: int = 4, out_scale: int =
     doubled = F.lit(2) * units + n
     q = F.floor((doubled - doubled % two_n) / two_n).cast("decimal(20,0)")
     signed = F.when(total < 0, -q).otherwise(q)
-    out = MEAN if (in_scale, out_scale) == (4, 8) else f"decimal(38,{out_scale})"
+    out = out_type or MEAN if (in_scale, out_scale) == (4, 8) else f"decimal(38,{out_scale})"
     # A narrow step keeps the product's scale: decimal(20,0) * decimal(9,8).
     step = F.lit(Decimal(1).scaleb(-out_scale)).cast(f"decimal({out_scale + 1},{out_scale})")
     return F.when(n > 0, (signed * step).cast(out))

@@ -588,3 +588,67 @@ def poll_page_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Per poll: pages, error pages, short pages and records repeated in the poll."""
     from aerolog.plans.landing import poll_page_anomalies as plan
     return plan(_pages(spark, folder))
+
+
+# ------------------------------------------------------------ history and upkeep
+
+def city_latest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each city's latest readings, with the batch times between which it stood; published."""
+    from aerolog.plans.history import city_latest_history as plan
+    return _publish(spark, plan(_staged(spark, folder)), "city_latest_history")
+
+
+def daily_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How late and corrected readings changed each daily mean after the day."""
+    from aerolog.plans.history import daily_revisions as plan
+    return plan(_staged(spark, folder))
+
+
+def stream_severity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of each city's level into another severity band, from the streamed landing log."""
+    from aerolog.streaming.streams import raw_stream, severity_alerts
+    from aerolog.tables import table_path
+    root = _stream_root(spark, "stream-alerts")
+    return severity_alerts(spark, raw_stream(spark, table_path(folder, "raw_observations")),
+                           read_table(spark, folder, "severity_bands"), root, f"{root}/_checkpoint")
+
+
+def recover_renamed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts that gain a value read under its other field name.
+
+    The repaired fact table and the daily and latest marts over it are published.
+    """
+    from aerolog.plans.upkeep import repaired_facts
+    tables = Warehouse(spark, work_dir(spark, "repaired"))
+    repaired = tables.overwrite(repaired_facts(_raw(spark, folder)), "repaired_readings")
+    fact = tables.overwrite(repaired.drop("recovered"), "fct_air_quality")
+    tables.overwrite(marts.city_daily(fact), "fct_city_daily")
+    tables.overwrite(marts.city_latest(fact), "fct_city_latest")
+    return repaired.where("recovered").drop("recovered")
+
+
+def compact_landing_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing log without repeated landings between a record's first and last; published.
+
+    The numbers of rows kept and dropped are logged.
+    """
+    from aerolog.plans.upkeep import compact_log
+    raw = read_table(spark, folder, "raw_observations")
+    kept = _publish(spark, compact_log(raw), "compacted_log")
+    n_kept = kept.count()
+    logging.getLogger(__name__).info("%d rows kept, %d dropped", n_kept, raw.count() - n_kept)
+    return kept
+
+
+# ------------------------------------------------------------ stations and pollutants
+
+def nearby_station_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each station reads above or below those within 10 km."""
+    from aerolog.plans.neighbours import nearby_station_bias as plan
+    return plan(_fact(spark, folder))
+
+
+def pollutant_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pollutants rise and fall together in each city."""
+    from aerolog.plans.neighbours import pollutant_correlation as plan
+    return plan(_fact(spark, folder))

@@ -13,6 +13,7 @@ from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import nearest_rank_by_counts
 from aerolog.plans.dashboards import PIVOT_COLUMNS
 from aerolog.plans.marts import valued_facts
+from aerolog.plans.neighbours import nearby_stations, paired_with_neighbours
 from aerolog.session import checkpoint_root
 
 CITY = ("state", "city")
@@ -107,45 +108,35 @@ def daily_mean_forecast(fact: DataFrame) -> DataFrame:
 STATION_SERIES = ("station", "city", "state", "pollutant_id")
 
 
-def missing_value_imputation(fact: DataFrame, max_gap_hours: int = 3) -> DataFrame:
-    """Estimates for readings flagged missing.
+def missing_value_imputation(fact: DataFrame, max_gap_hours: int = 3, radius_km: float = 25.0) -> DataFrame:
+    """Estimates for readings flagged missing; only readings flagged ok are evidence.
 
     First choice: linear interpolation between the same station's nearest
     valid readings before and after, when both lie within ``max_gap_hours``.
-    Otherwise the mean of other stations of the same city and pollutant at
-    the same time. Readings with neither stay unfilled (no row).
+    Otherwise the mean of the same pollutant at the same time at stations
+    within ``radius_km``, nearer ones weighing more. Readings with neither
+    stay unfilled (no row).
     """
-    valid_t = F.when(F.col("avg_value").isNotNull(), F.col("observed_at"))
-    valid_v = F.when(F.col("avg_value").isNotNull(), F.col("avg_value").cast("double"))
+    usable = F.col("dq_flag") == "ok"
+    seconds = F.unix_seconds(F.col("observed_at").cast("timestamp"))
+    known = F.when(usable, F.struct(seconds.alias("t"), F.col("avg_value").cast("double").alias("v")))
     w = Window.partitionBy(*STATION_SERIES).orderBy("observed_at")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
     series = fact.select(
-        *STATION_SERIES, "observed_at", "avg_value", "dq_flag",
-        F.last(valid_t, ignorenulls=True).over(before).alias("_t0"),
-        F.last(valid_v, ignorenulls=True).over(before).alias("_v0"),
-        F.first(valid_t, ignorenulls=True).over(after).alias("_t1"),
-        F.first(valid_v, ignorenulls=True).over(after).alias("_v1"))
-    missing = series.where(F.col("dq_flag") == "missing")
-    t = F.unix_seconds(F.col("observed_at").cast("timestamp"))
-    t0 = F.unix_seconds(F.col("_t0").cast("timestamp"))
-    t1 = F.unix_seconds(F.col("_t1").cast("timestamp"))
-    close = ((t - t0) <= max_gap_hours * 3600) & ((t1 - t) <= max_gap_hours * 3600)
-    interp = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (t - t0) / (t1 - t0)
-    neighbours = (valued_facts(fact).groupBy("city", "state", "pollutant_id", "observed_at")
-                  .agg(F.sum(F.col("avg_value").cast("double")).alias("_sum"),
-                       F.count(F.lit(1)).alias("_n")))
-    keys = ("city", "state", "pollutant_id", "observed_at")
-    joined = join_on_keys(missing, neighbours, keys, "left")
-    city_mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
-    value = F.when(close & F.col("_v0").isNotNull() & F.col("_v1").isNotNull(), interp) \
-        .otherwise(city_mean)
-    method = (F.when(close & F.col("_v0").isNotNull() & F.col("_v1").isNotNull(),
-                     F.lit("station_interpolation"))
-              .when(city_mean.isNotNull(), F.lit("city_neighbours")))
-    out = joined.select(*STATION_SERIES, "observed_at", value.alias("imputed_value"),
-                        method.alias("method"))
-    return out.where(F.col("method").isNotNull())
+        *STATION_SERIES, "observed_at", "dq_flag", seconds.alias("_t"),
+        F.last(known, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_a"),
+        F.first(known, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_b"))
+    a, b, limit = F.col("_a"), F.col("_b"), max_gap_hours * 3600
+    between = F.when((F.col("_t") - a["t"] <= limit) & (b["t"] - F.col("_t") <= limit),
+                     a["v"] + (b["v"] - a["v"]) * (F.col("_t") - a["t"]) / (b["t"] - a["t"]))
+    missing = series.where(F.col("dq_flag") == "missing").select(*STATION_SERIES, "observed_at", between.alias("_value"))
+    pairs = paired_with_neighbours(missing.where(F.col("_value").isNull()), fact.where(usable),
+                                   nearby_stations(fact, radius_km))
+    weight = 1 / (F.col("km") + 1)  # stations on one spot don't outweigh all others
+    nearby = pairs.groupBy(*STATION_SERIES, "observed_at").agg(
+        (F.sum(weight * F.col("near_value").cast("double")) / F.sum(weight)).alias("imputed_value"))
+    return (missing.where(F.col("_value").isNotNull()).withColumnRenamed("_value", "imputed_value")
+            .withColumn("method", F.lit("station_interpolation"))
+            .unionByName(nearby.withColumn("method", F.lit("nearby_stations"))))
 
 
 # ------------------------------------------------------------ anomaly scores
