@@ -80,3 +80,13 @@ def field_text(v: Column, key: str, text: Column | None = None, exact: bool = Tr
     return F.when(sensitive, typed_text(v, key, text)).otherwise(text)
 
 
+def has_padded_number(record: Column) -> Column:
+    """True when the text holds an unquoted number whose fraction ends in zero, as in ``12.50``."""
+    return record.rlike(r":\s*-?[0-9]+\.[0-9]*0\s*[,}]")
+
+
+def with_sent_zeros(text: Column, key: str, record: Column) -> Column:
+    """A number's text with the trailing zeros it was sent with, which a parsed value no longer has."""
+    sent = F.regexp_extract(record, rf'"\Q{key}\E"\s*:\s*(-?[0-9]+\.[0-9]+)\s*[,}}]', 1)
+    number = "decimal(38,18)"
+    return F.when(sent.try_cast(number) == text.try_cast(number), sent).otherwise(text)

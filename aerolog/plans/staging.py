@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.functions.json_fields import field_text, parse_record
+from aerolog.functions.json_fields import field_text, has_padded_number, parse_record, with_sent_zeros
 from aerolog.functions.values import feed_timestamp, safe_coordinate, safe_value
 from aerolog.operators.fence import fence
 from aerolog.schemas import RECORD_FIELDS
@@ -29,10 +29,14 @@ def extract_fields(raw: DataFrame, keep: tuple[str, ...] = ("record_hash", "inge
     unquoted integral decimal without its fraction (``12`` for ``12.0``);
     their value is the same.
     """
-    parsed = fence(raw.select(*keep, parse_record("record").alias("_v")))
-    return parsed.select(*keep, *[
-        field_text(F.col("_v"), k, exact=exact or k not in _NUMERIC_FIELDS).alias(k)
-        for k in fields])
+    if not exact:
+        return fence(raw.select(*keep, parse_record("record").alias("_v"))).select(*keep, *[
+            field_text(F.col("_v"), k, exact=k not in _NUMERIC_FIELDS).alias(k) for k in fields])
+    padded = F.when(has_padded_number(F.col("record")), F.col("record"))
+    texts = fence(raw.select(*keep, parse_record("record").alias("_v"), padded.alias("_padded")))
+    return texts.select(*keep, *[
+        F.when(F.col("_padded").isNull(), field_text(F.col("_v"), k))
+        .otherwise(with_sent_zeros(field_text(F.col("_v"), k), k, F.col("_padded"))).alias(k) for k in fields])
 
 
 _TYPED_TEXT_FIELDS = ("latitude", "longitude", "last_update", "avg_value", "min_value", "max_value")

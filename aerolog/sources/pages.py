@@ -87,33 +87,31 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     """
     states = page_states(pages.select("page_id", "poll_id", "request_offset",
                                       "http_status", "body", "fetched_at")).drop("body")
+    # The order of pages is settled on their kinds and sizes alone; their
+    # records stay where they were split and are only looked up by page.
+    states = states.checkpoint()
     is_error = (F.col("http_status") != 200) | F.col("kind").isin("invalid", "null")
-    is_end = ~is_error & (F.col("kind") == "end")
+    outline = states.select("page_id", "poll_id", "request_offset", "fetched_at", is_error.alias("_error"),
+                            (~is_error & (F.col("kind") == "end")).alias("_end"),
+                            F.coalesce(F.size("records"), F.lit(0)).alias("_size"))
     w = (Window.partitionBy("poll_id").orderBy("request_offset", "page_id")
          .rowsBetween(Window.unboundedPreceding, -1))
-    stops_before = F.coalesce(F.max((is_error | is_end).cast("int")).over(w), F.lit(0))
-    full_before = F.coalesce(F.sum((~is_error & ~is_end).cast("int")).over(w), F.lit(0))
+    stops = F.col("_error") | F.col("_end")
+    open_still = ~F.coalesce(F.max(stops).over(w), F.lit(False))
+    full_before = F.coalesce(F.sum((~stops).cast("int")).over(w), F.lit(0))
     budget_ok = F.lit(True) if max_pages is None else (full_before < F.lit(max_pages))
-    states = states.select("*", ((stops_before == 0) & budget_ok).alias("_read"),
-                           is_error.alias("_error"))
-    # Records and poll summaries both come from these page states; storing
-    # them once runs the page split once and cuts the lineage to the bodies.
-    states = states.checkpoint()
-    read = states.where("_read")
-    polls = states.groupBy("poll_id").agg(
-        F.max(F.when(F.col("_read") & F.col("_error"), 1).otherwise(0)).cast("boolean")
-        .alias("failed"),
-        F.max(F.when(F.col("_read") & (F.col("_error") | (F.col("kind") == "end")), 1)
-              .otherwise(0)).cast("boolean").alias("ended"),
-        F.sum(F.when(F.col("_read") & ~F.col("_error"),
-                     F.size(F.coalesce("records", F.array())))).cast("bigint").alias("_n"),
-        F.min("fetched_at").alias("first_fetched_at"))
-    polls = polls.select("poll_id", "failed",
-                         F.when(F.col("failed"), F.lit(0)).otherwise(F.coalesce("_n", F.lit(0)))
-                         .cast("bigint").alias("fetched"), "first_fetched_at", "ended")
-    good = read.join(polls.where(~F.col("failed")).select("poll_id"), "poll_id", "left_semi")
-    records = good.select("poll_id", "page_id", "request_offset",
-                          F.posexplode("records").alias("position", "record"))
+    outline = outline.withColumn("_read", open_still & budget_ok)
+    read = F.col("_read")
+    polls = outline.groupBy("poll_id").agg(
+        F.max(read & F.col("_error")).alias("failed"),
+        F.sum(F.when(read & ~stops, F.col("_size")).otherwise(0)).cast("bigint").alias("_n"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max(read & stops).alias("ended"))
+    polls = polls.select("poll_id", "failed", F.when(F.col("failed"), 0).otherwise(F.col("_n")).cast("bigint").alias("fetched"),
+                         "first_fetched_at", "ended")
+    failed = F.max(read & F.col("_error")).over(Window.partitionBy("poll_id"))
+    good = outline.withColumn("_failed", failed).where(read & ~stops & ~F.col("_failed")).select("page_id")
+    records = states.join(good, "page_id", "left_semi").select(
+        "poll_id", "page_id", "request_offset", F.posexplode("records").alias("position", "record"))
     records = records.select(
         "poll_id", "page_id", F.col("position").cast("int").alias("position"),
         (F.col("request_offset") + F.col("position")).cast("bigint").alias("seq"), "record")

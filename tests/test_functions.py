@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from aerolog.functions.fingerprint import fingerprint_text, record_fingerprint
 from aerolog.functions.json_fields import field_text, parse_record
 from aerolog.functions.values import exact_mean, feed_timestamp, safe_decimal
+from aerolog.plans.staging import extract_fields
 
 
 def _one_col(spark, values, fn):
@@ -118,3 +119,14 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
     assert got[2] == Decimal("-0.00005000")
     assert got[3] == Decimal("1.66666667")
     assert got[4] is None
+
+
+def test_extracted_numbers_keep_their_trailing_zeros(spark):
+    # Made-up records; the second quotes its numbers, the third repeats a key inside a text.
+    records = ['{"avg_value": 12.50, "min_value": 0.0001, "max_value": 100, "latitude": -3.00, "city": "A"}',
+               '{"avg_value": "12.5", "min_value": " 1.0 ", "unit": 2.0}',
+               '{"city": "say \\"avg_value\\": 7.0,", "avg_value": 7.00}']
+    raw = spark.createDataFrame([(r, str(i)) for i, r in enumerate(records)], "record string, record_hash string")
+    got = [tuple(r)[1:] for r in sorted(extract_fields(raw, ("record_hash",), ("avg_value", "min_value", "max_value", "latitude"))
+                                        .collect())]
+    assert got == [("12.50", "0.0001", "100", "-3.00"), ("12.5", " 1.0 ", None, None), ("7.00", None, None, None)]
