@@ -150,14 +150,14 @@ def profile_batches(rows: DataFrame) -> DataFrame:
 
 def payload_key_drift(raw: DataFrame) -> DataFrame:
     """Share of records carrying each top-level key, per landing day (UTC)."""
-    rows = raw.select(F.to_date("ingested_at").alias("day"),
-                      F.array_distinct(F.json_object_keys("record")).alias("_keys"))
-    per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
-    per_key = (rows.select("day", F.explode("_keys").alias("key_name"))
+    # Every record also counts under the null key, which makes the day's total.
+    keys = F.array_append(F.coalesce(F.array_distinct(F.json_object_keys("record")), F.array().cast("array<string>")),
+                          F.lit(None).cast("string"))
+    counted = (raw.select(F.to_date("ingested_at").alias("day"), F.explode(keys).alias("key_name"))
                .groupBy("day", "key_name").agg(F.count(F.lit(1)).alias("n_records")))
-    return (per_key.join(per_day, "day")
-            .select("day", "key_name", "n_records",
-                    (F.col("n_records") / F.col("_total")).cast("double").alias("share")))
+    total = F.max(F.when(F.col("key_name").isNull(), F.col("n_records"))).over(Window.partitionBy("day"))
+    return (counted.withColumn("share", (F.col("n_records") / total).cast("double"))
+            .where(F.col("key_name").isNotNull()))
 
 
 def approx_busiest_stations(raw: DataFrame, k: int = 20) -> DataFrame:
@@ -276,11 +276,11 @@ def station_activity(fact: DataFrame) -> DataFrame:
 def stale_stations(fact: DataFrame, hours: int = 24) -> DataFrame:
     """Stations whose newest reading lags the newest overall by over ``hours``."""
     last = fact.groupBy(*STATION_KEY).agg(F.max("observed_at").alias("last_observed"))
-    # The newest reading overall is one scalar from a global aggregate.
-    newest = fact.agg(F.max("observed_at")).first()[0]
-    lag = (F.unix_seconds(F.lit(newest).cast("timestamp_ntz").cast("timestamp"))
+    # The newest reading overall is one value, taken from the same rows per station.
+    newest = last.agg(F.max("last_observed").alias("_newest"))
+    lag = (F.unix_seconds(F.col("_newest").cast("timestamp"))
            - F.unix_seconds(F.col("last_observed").cast("timestamp")))
-    out = last.select("*", lag.alias("_lag"))
+    out = last.crossJoin(F.broadcast(newest)).select("*", lag.alias("_lag"))
     return (out.where(F.col("_lag") > hours * 3600)
             .select(*STATION_KEY, "last_observed",
                     F.floor(F.col("_lag") / 3600).cast("bigint").alias("hours_behind")))
@@ -323,8 +323,9 @@ def exceedance_episodes(fact: DataFrame, pollutant: str = "PM2.5",
 
 def city_name_variants(fact: DataFrame) -> DataFrame:
     """City names that differ only in letter case or outer white space."""
-    space = r"[\p{IsWhite_Space}\x1c-\x1f]"
-    normalized = F.lower(F.regexp_replace(F.col("city"), f"^{space}+|{space}+$", ""))
+    trimmed = F.regexp_replace(F.col("city"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+    # Letters whose lower case would otherwise depend on their place or become two characters.
+    normalized = F.lower(F.translate(trimmed, "\u0130\u03a3", "i\u03c3"))
     per_text = (fact.where(F.col("city").isNotNull())
                 .groupBy(normalized.alias("normalized"), F.col("city").alias("variant"))
                 .agg(F.count(F.lit(1)).alias("n_rows")))
