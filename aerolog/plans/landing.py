@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions.fingerprint import with_fingerprint
 from aerolog.functions.json_fields import field_text, parse_record
-from aerolog.sources.pages import paged_records
+from aerolog.sources.pages import paged_records, scan_polls, split_pages
 
 DEFAULT_SOURCE = "aq-open-feed"
 
@@ -135,9 +135,8 @@ def poll_page_anomalies(pages: DataFrame) -> DataFrame:
     stop at them, but the feed skipped rows there). ``n_repeated_records``
     counts scanned records that repeat an earlier record of the same poll.
     """
-    from aerolog.sources.pages import page_states
-    states = page_states(pages.select("page_id", "poll_id", "request_offset", "request_limit",
-                                      "http_status", "body")).drop("body")
+    states = split_pages(pages.select("page_id", "poll_id", "request_offset", "request_limit",
+                                      "http_status", "body", "fetched_at"))
     n_rec = F.coalesce(F.size("records"), F.lit(0))
     w = Window.partitionBy("poll_id").orderBy("request_offset", "page_id")
     per_page = states.select("poll_id", "http_status", "request_limit", n_rec.alias("_n"),
@@ -147,7 +146,7 @@ def poll_page_anomalies(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_pages"),
         F.count_if(F.col("http_status") != 200).alias("n_error_pages"),
         F.count_if(short).alias("n_short_pages"))
-    records, polls = paged_records(pages)
+    records, polls = scan_polls(states)
     repeats = (records.groupBy("poll_id", "record").agg(F.count(F.lit(1)).alias("_c"))
                .groupBy("poll_id").agg(F.sum("_c").alias("n_records"),
                                        F.sum(F.col("_c") - 1).alias("n_repeated_records")))

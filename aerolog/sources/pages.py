@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.functions.json_fields import field_variant, parse_record
+from aerolog.session import checkpoint_root
 
 # The page helper runs in Python workers; ship this module's code with the
 # task so workers need no installed copy of the package.
@@ -71,7 +72,19 @@ def unnest_page_records(pages: DataFrame) -> DataFrame:
         "page_id", F.col("position").cast("int").alias("position"), "record")
 
 
+def split_pages(pages: DataFrame) -> DataFrame:
+    """Pages with their state in place of their body, stored so that each body is split only once."""
+    checkpoint_root(pages.sparkSession)
+    return page_states(pages).drop("body").checkpoint()
+
+
 def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The records and polls of ``scan_polls`` straight from page responses."""
+    return scan_polls(split_pages(pages.select("page_id", "poll_id", "request_offset", "http_status", "body", "fetched_at")),
+                      max_pages)
+
+
+def scan_polls(states: DataFrame, max_pages: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Scan each poll's pages in offset order until the first empty page.
 
     A page is read when no earlier page of its poll ended the scan and fewer
@@ -79,17 +92,14 @@ def paged_records(pages: DataFrame, max_pages: int | None = None) -> tuple[DataF
     nothing). A read page that is an error (status other than 200, or a body
     that is not a JSON object) fails its poll, which then contributes no rows.
     Polls are independent: the scan is a window per poll over its pages,
-    never a loop on the driver. The page states are checkpointed once.
+    never a loop on the driver.
 
     Returns ``(records, polls)``: record rows (poll_id, page_id, position, seq,
     record) and one row per poll with ``failed``, ``fetched``, the first
     response time and ``ended`` (an ending page, empty or error, was read).
     """
-    states = page_states(pages.select("page_id", "poll_id", "request_offset",
-                                      "http_status", "body", "fetched_at")).drop("body")
     # The order of pages is settled on their kinds and sizes alone; their
     # records stay where they were split and are only looked up by page.
-    states = states.checkpoint()
     is_error = (F.col("http_status") != 200) | F.col("kind").isin("invalid", "null")
     outline = states.select("page_id", "poll_id", "request_offset", "fetched_at", is_error.alias("_error"),
                             (~is_error & (F.col("kind") == "end")).alias("_end"),

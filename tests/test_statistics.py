@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aerolog import jobs
@@ -63,20 +64,20 @@ def test_outlier_trim_matches_brute_force(spark, sf001):
         assert abs(r.trimmed_mean - mean) < 1e-6
 
 
-def test_forecast_beats_a_flat_national_guess_on_held_out_days(spark, sf001):
-    series = daily_series(jobs._fact(spark, sf001))
-    last = series.groupBy("state", "city", "pollutant_id").agg(F.max("day").alias("_last"))
+def test_forecast_beats_repeating_the_last_day(spark, sf01):
+    series = daily_series(jobs._fact(spark, sf01))
     key = ["state", "city", "pollutant_id"]
-    history = series.join(last, key).where(F.col("day") < F.col("_last")).drop("_last")
-    truth = series.join(last, key).where(F.col("day") == F.col("_last"))
-    fc = forecast_from_series(history)
-    # Each series' forecast is scored on its next reported day, held out above.
-    pairs = fc.join(truth, key)
-    err = pairs.agg(F.avg(F.abs(F.col("forecast_mean") - F.col("mean")))).first()[0]
-    overall = history.agg(F.avg("mean")).first()[0]
-    flat = pairs.agg(F.avg(F.abs(F.lit(overall) - F.col("mean")))).first()[0]
-    assert pairs.count() > 10
-    assert err < flat
+    newest = Window.partitionBy(*key).orderBy(F.desc("day"))
+    ranked = series.withColumn("_r", F.row_number().over(newest))
+    # Each series' last day is held out; the day before it is the simple guess.
+    forecasts = forecast_from_series(ranked.where("_r > 1").drop("_r"))
+    days = ranked.groupBy(*key).agg(F.max(F.when(F.col("_r") == 1, F.col("mean"))).alias("truth"),
+                                    F.max(F.when(F.col("_r") == 2, F.col("mean"))).alias("repeated"))
+    scored = forecasts.join(days, key).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("forecast_mean") - F.col("truth"))).alias("ours"),
+        F.avg(F.abs(F.col("repeated") - F.col("truth"))).alias("theirs")).first()
+    assert scored.n > 100
+    assert scored.ours < scored.theirs
 
 
 def test_imputation_recovers_hidden_values(spark, sf001):
