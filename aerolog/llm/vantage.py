@@ -157,17 +157,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, vec_id: str =
         return (df.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).alias("vector"))
                 .where(F.col("id").isNotNull() & whole & F.exists("vector", lambda x: x != 0)).distinct())
 
-    def grouped(df: DataFrame, size: int, name: str) -> DataFrame:
-        parts = max(1, -(-df.count() // size))
-        return (df.groupBy(F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias(name))
-                .agg(F.collect_list(F.struct("id", "vector")).alias(f"{name}_rows")))
+    def grouped(df: DataFrame, parts: int, name: str) -> DataFrame:
+        """Lists of (id, vector), dealt by the hash of the id; a task each, as work and not bytes counts."""
+        return (df.select(F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias(name),
+                          F.struct("id", "vector").alias("row"))
+                .repartition(parts, "width", name).groupBy("width", name).agg(F.collect_list("row").alias(f"{name}_rows")))
 
     copies = Window.partitionBy("vector").orderBy("id")
-    indexed = usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    trees = grouped(indexed.checkpoint(), SHARD_VECTORS, "shard").mapInArrow(
-        _grow, "width int, shard bigint, tree binary").checkpoint()
-    blocks = grouped(usable(queries).checkpoint(), QUERY_BLOCK, "block")
-    pairs = blocks.join(trees, "width").select("tree", "block_rows")
+    indexed = (usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+               .checkpoint())
+    asked = usable(queries).checkpoint()
+    shards = max(1, -(-indexed.count() // SHARD_VECTORS))
+    trees = grouped(indexed, shards, "shard").mapInArrow(_grow, "width int, shard bigint, tree binary").checkpoint()
+    # Each block goes to every shard, so the shards, not the vectors' length, spread the search.
+    blocks = (grouped(asked, max(1, -(-asked.count() // QUERY_BLOCK)), "block")
+              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
+              .repartition(shards, "width", "shard"))
+    pairs = trees.repartition(shards, "width", "shard").join(blocks, ["width", "shard"]).select("tree", "block_rows")
 
     def search(batches):
         for batch in batches:
@@ -175,10 +181,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, vec_id: str =
                 ids, matrix = _matrix(batch.column(1).slice(i, 1))
                 row, found, distance = pickle.loads(batch.column(0)[i].as_py()).search(
                     ids, matrix.astype(np.float64), k, relaxation)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(found), pa.array(distance)],
+                # Rows that share an id share a block and a shard, so repeated results can only meet here.
+                once = np.unique(np.rec.fromarrays([ids[row], found, distance]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(once[f])) for f in once.dtype.names],
                                                  names=["query_id", "vec_id", "score"])
 
-    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double").distinct()
+    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
