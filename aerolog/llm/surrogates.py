@@ -47,8 +47,11 @@ PATTERNS = {
     "email": r"[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<=[\"'=:\s])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)",
-    "card": r"(?<![\d.,-])\d(?:[ -]?\d){12,18}(?![\d]|[.,-]\d)",
+    # Country code 1 has ten more digits; elsewhere groups vary. Another number may follow at once.
+    "phone": (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
+              r"|[2-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,4})(?!\d|\.\d)"),
+    "card": (r"(?<![\d.,-])(?:\d{13,19}|(?:\d{4} ){3}\d{4}(?: \d{3})?|(?:\d{4}-){3}\d{4}(?:-\d{3})?"
+             r"|\d{4}[ -]\d{6}[ -]\d{5})(?!\d|[.,-]\d)"),
     "name": rf"(?<!\w)(?:{_TITLE})\.? +(?:[^\W\d_a-zа-я][^\W\d_]+)(?:[ -][^\W\d_a-zа-я][^\W\d_]+)?",
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
@@ -115,7 +118,9 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     draw = _Draw(key, kind, entity, str(attempt))
     if kind == "email":  # in a domain reserved for examples, so it never reaches anyone
         local, _, domain = entity.partition("@")
-        return f"{_like(local, draw)}@{_like(domain.split('.')[0], draw)}.example.{('com', 'net', 'org')[draw.below(3)]}"
+        more = "".join(str(draw.below(10)) for _ in range(attempt // 4))  # short addresses run out
+        return (f"{_like(local, draw)}{more}@{_like(domain.split('.')[0], draw)}"
+                f".example.{('com', 'net', 'org')[draw.below(3)]}")
     if kind == "secret":
         return "".join("0123456789abcdef"[draw.below(16)] if c.isalnum() else c for c in entity)
     if kind == "ip":  # from the block reserved for future use, until that is crowded
@@ -123,7 +128,8 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
                                          draw.below(256), draw.below(256), 1 + draw.below(254)))
     if kind == "phone":  # the country stays: one digit from 1 and 7 on, two at least elsewhere
         country = 1 if entity[0] in "17" else 2
-        return entity[:country] + "".join(str(draw.below(10)) for _ in entity[country:])
+        # Where a country's numbers of one length are used up, longer ones follow.
+        return entity[:country] + "".join(str(draw.below(10)) for _ in range(len(entity) - country + attempt // 16))
     if kind == "card":  # valid numbers stay valid
         body = "".join(str(draw.below(10)) for _ in entity[:-1])
         valid = str(-_luhn(body + "0") % 10)
@@ -139,7 +145,7 @@ def written_like(kind: str, mention: str, replacement: str) -> str:
     """A surrogate in the form of one mention: its separators, title and case."""
     if kind in ("phone", "card"):
         digits = iter(replacement)
-        return "".join(next(digits) if c.isdigit() else c for c in mention)
+        return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     if kind == "name":
         title, _, name = mention.partition(" ")
         new = replacement.partition(":")[2]
