@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from aerolog.llm.sieve import mark_possible
 from aerolog.session import checkpoint_root
 
 # Forms of address that introduce a name, by the gender they state.
@@ -227,7 +228,10 @@ def replace_personal_data(documents: DataFrame, *, key: bytes | None = None, tex
                 .groupBy("size", "content").agg(F.array_sort(F.collect_list(F.struct("start", "end", "new"))).alias("edits")))
     names = documents.columns
     own = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), *content)
-    joined = own.join(replaced, ["size", "content"], "left").select("row", F.col(f"row.`{text}`").alias("text"), "edits")
+    # Texts without personal data, most of them, aren't shuffled.
+    marked = mark_possible(own, mentions, "content", "possible")
+    joined = (marked.where("possible").join(replaced, ["size", "content"], "left")
+              .select("row", F.col(f"row.`{text}`").alias("text"), "edits"))
 
     def edit(batches):
         for batch in batches:
@@ -242,4 +246,4 @@ def replace_personal_data(documents: DataFrame, *, key: bytes | None = None, tex
             columns = [pa.array(texts, pa.string()) if c == text else rows.field(i) for i, c in enumerate(names)]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.mapInArrow(edit, documents.schema)
+    return joined.mapInArrow(edit, documents.schema).union(marked.where("not possible").select("row.*"))
