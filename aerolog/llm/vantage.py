@@ -23,6 +23,8 @@ SHARD_VECTORS = 8192
 QUERY_BLOCK = 2048
 LEAF = 256
 RELAXATION = 1.0
+# Vector components subtracted at once, which bounds the memory of measuring distances.
+DIRECT_VALUES = 1 << 21
 
 
 class VantageTree:
@@ -56,28 +58,40 @@ class VantageTree:
         return np.sqrt(((self.vectors[rows] - point) ** 2).sum(axis=1))
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
-        """(query row, neighbour id, distance) of each query's k nearest with another id, unordered."""
-        vectors = self.vectors.astype(np.float64)
+        """(query row, neighbour id, distance) of each query's k nearest with another id, ties to the smaller id."""
+        vectors = self.vectors
         norms = (vectors ** 2).sum(axis=1)
         own = (queries ** 2).sum(axis=1)
-        # Distances within rounding of each other count as ties here, which ids decide; the exact
-        # distances settle the order at the end, for which a few more than k are kept.
-        keep = 2 * k
-        grain = 1e-12 * max(norms.max(initial=0), own.max(initial=0))
-        best = np.full((len(queries), keep), np.inf)
-        place = np.full((len(queries), keep), -1)
+        # More than the relative rounding error of a sum over all components.
+        grain = 4 * (vectors.shape[1] + 4) * np.finfo(np.float64).eps
+        best = np.full((len(queries), k), np.inf)
+        place = np.full((len(queries), k), -1)
 
         def scan(low: int, high: int, rows: np.ndarray) -> None:
-            near = own[rows, None] + norms[low:high] - 2 * queries[rows] @ vectors[low:high].T
-            near[ids[rows, None] == self.ids[low:high]] = np.inf
-            near = np.round(np.maximum(near, 0) / grain) * grain
-            better = (near <= best[rows].max(axis=1)[:, None]).any(axis=1)
-            rows, near = rows[better], near[better]
-            distance = np.hstack([best[rows], near])
-            where = np.hstack([place[rows], np.broadcast_to(np.arange(low, high), near.shape)])
-            chosen = np.lexsort((self.ids[where], distance))[:, :keep]
-            best[rows] = np.take_along_axis(distance, chosen, 1)
-            place[rows] = np.take_along_axis(where, chosen, 1)
+            """The product form is fast but rounds by the norms; whatever may be near enough is measured directly."""
+            both = own[rows, None] + norms[low:high]
+            least = both - 2 * queries[rows] @ vectors[low:high].T - grain * both
+            possible = ~(least > best[rows, -1:] ** 2 * (1 + grain)) & (ids[rows, None] != self.ids[low:high])
+            query, column = np.nonzero(possible)
+            if not len(query):
+                return
+            query, column = rows[query], column + low
+            step = max(1, DIRECT_VALUES // vectors.shape[1])
+            direct = [np.sqrt(((queries[query[i:i + step]] - vectors[column[i:i + step]]) ** 2).sum(axis=1))
+                      for i in range(0, len(query), step)]
+            rows = np.unique(query)
+            who = np.concatenate([np.repeat(rows, k), query])
+            where = np.concatenate([place[rows].ravel(), column])
+            distance = np.concatenate([best[rows].ravel(), *direct])
+            order = np.lexsort((self.ids[where], distance, who))
+            who, where, distance = who[order], where[order], distance[order]
+            # An id with two vectors equally far away counts once.
+            again = ((np.diff(who) == 0) & (distance[1:] == distance[:-1]) & np.isfinite(distance[1:])
+                     & (self.ids[where[1:]] == self.ids[where[:-1]]))
+            once = np.r_[True, ~again]
+            who, where, distance = who[once], where[once], distance[once]
+            first = np.searchsorted(who, rows)[:, None] + np.arange(k)
+            best[rows], place[rows] = distance[first], where[first]
 
         home = np.zeros(len(queries), np.int64)
 
@@ -100,11 +114,10 @@ class VantageTree:
                 if len(rows):
                     scan(low, high, rows)
                 return
-            gap = np.sqrt(((queries[rows] - point) ** 2).sum(axis=1)) - radius
-            for child, beyond in ((near, gap), (far, -gap)):
-                # A hair of slack, as distances are rounded.
-                reach = np.sqrt(np.maximum(np.partition(best[rows], k - 1, axis=1)[:, k - 1], 0)) + 1e-7
-                part = rows[relaxation * beyond <= reach]
+            away = np.sqrt(((queries[rows] - point) ** 2).sum(axis=1))
+            slack = grain * (away + radius)  # as distances are rounded
+            for child, beyond in ((near, away - radius), (far, radius - away)):
+                part = rows[relaxation * (beyond - slack) <= best[rows, -1] * (1 + grain)]
                 if len(part):
                     visit(child, part)
 
@@ -112,9 +125,7 @@ class VantageTree:
         descend(0, every)
         visit(0, every)
         row, column = np.nonzero(np.isfinite(best))
-        found = place[row, column]
-        exact = np.sqrt(((queries[row] - vectors[found]) ** 2).sum(axis=1))
-        return row, self.ids[found], exact
+        return row, self.ids[place[row, column]], best[row, column]
 
 
 def _matrix(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
