@@ -5,6 +5,10 @@ are checked against each other and against the entities themselves, across the
 whole corpus, and drawn again where they collide: different entities stay
 different, and every mention of one entity gets the same replacement, written
 the way that mention was.
+
+A form of address shows which words are a name; from there on they are found
+everywhere in that text. Each word of a name has its own surrogate, so full and
+short forms agree whatever the title.
 """
 
 from __future__ import annotations
@@ -14,9 +18,10 @@ import hmac
 import re
 import secrets
 import unicodedata
+from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -40,12 +45,26 @@ GIVEN = {
 }
 SYLLABLES = {"latin": "ba del fen gor hal kin lor mar nev pol ras sim tor vel win zan",
              "cyrillic": "ба вел гор дан зим кор лев мир нов пол рас сол тар фед хар ян"}
+# Capitalised words that may follow a form of address but are no names.
+NO_NAMES = ("I The This That These Those We You He She It They If And But Or In On At For To Please Thank Thanks Your My Our "
+            "Der Die Das Wir Sie Ich Er Es Und Aber Bitte Je Nous Vous Il Elle Et Mais El Los Las Yo Usted Pero Por Я Мы Вы Он Она И Но")
+# Scripts that write words without spaces, or join endings to names.
+UNSPACED = {"cjk", "hiragana", "katakana", "hangul", "thai", "lao", "khmer", "myanmar"}
 _TITLE = "|".join(sorted((w for words in TITLES.values() for w in words.split()), key=len, reverse=True))
 _GENDER = {w.lower(): g for g, words in TITLES.items() for w in words.split()}
 
+_BASIC = [chr(c) for c in range(0x10000)]
+_UPPER = "".join(c for c in _BASIC if c.isupper() or c.istitle())
+_LOWER = "".join(c for c in _BASIC if c.islower())
+_MARKS = "".join(c for c in _BASIC if unicodedata.category(c) in ("Mn", "Mc"))  # vowel signs and accents of their own
+_REST = rf"(?:[^\W\d_]|[{_MARKS}]|['’](?=[{_UPPER}]))"
+_WORD = (rf"(?!(?:{_TITLE}|{'|'.join(NO_NAMES.split())})(?!\w))"
+         rf"(?:[{_UPPER}]{_REST}+|[^\W\d_{_UPPER}{_LOWER}]{_REST}*)")
+_PARTICLE = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el) +)"
+
 # Where two patterns match at one place the earlier one counts.
 PATTERNS = {
-    "email": r"[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<=[\"'=:\s])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     # Country code 1 has ten more digits; elsewhere groups vary. Another number may follow at once.
@@ -53,12 +72,15 @@ PATTERNS = {
               r"|[2-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,4})(?!\d|\.\d)"),
     "card": (r"(?<![\d.,-])(?:\d{13,19}|(?:\d{4} ){3}\d{4}(?: \d{3})?|(?:\d{4}-){3}\d{4}(?:-\d{3})?"
              r"|\d{4}[ -]\d{6}[ -]\d{5})(?!\d|[.,-]\d)"),
-    "name": rf"(?<!\w)(?:{_TITLE})\.? +(?:[^\W\d_a-zа-я][^\W\d_]+)(?:[ -][^\W\d_a-zа-я][^\W\d_]+)?",
+    "name": (rf"(?<!\w)(?:(?:{_TITLE})\.? +)+(?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*"
+             rf"(?: (?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*){{0,2}}"),
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
 # Without one of these a text can hold none of the patterns.
 _HINT = re.compile(rf"@|\d|(?:{_TITLE})\b")
-MENTION = "kind string, entity string, start int, end int, mention string"
+_TITLES = re.compile(rf"(?:(?:{_TITLE})\.? +)*")
+_WORDS = re.compile(_WORD)
+MENTION = "kind string, entity string, start int, end int, mention string, gender string"
 
 
 def _digits(text: str) -> str:
@@ -70,17 +92,53 @@ def canonical(kind: str, mention: str) -> str:
     if kind in ("phone", "card"):
         return _digits(mention)
     if kind == "name":
-        title, _, name = mention.partition(" ")
-        return _GENDER[title.rstrip(".").lower()] + ":" + " ".join(name.replace("-", " ").split()).lower()
+        return " ".join(_WORDS.findall(mention[_TITLES.match(mention).end():])).lower()
     return mention.lower()
 
 
+def _form(word: str) -> str:
+    """A pattern for a name's word wherever a text has it, a genitive s aside."""
+    forms = "|".join(re.escape(f) for f in sorted({word, word.upper(), word.capitalize()}))
+    return f"(?:{forms})" if _script(word) in UNSPACED else rf"(?<!\w)(?:{forms})(?=s?(?!\w))"
+
+
+def _untitled(text: str, found: list[dict]) -> list[dict]:
+    """The other mentions of the names that ``found`` has, outside of what it covers."""
+    words = {w for f in found if f["kind"] == "name" for w in _WORDS.findall(f["mention"])}
+    if not words:
+        return []
+    one = "(?:" + "|".join(_form(w) for w in sorted(words, key=lambda w: (-len(w), w))) + ")"
+    more, at = [], 0
+    pattern = re.compile(f"{one}(?:[ -]{one})*")
+    for f in [*found, {"start": len(text), "end": len(text)}]:
+        while (m := pattern.search(text, at)) and m.start() < f["start"]:
+            if m.end() <= f["start"]:
+                more.append({"kind": "name", "entity": canonical("name", m[0]), "start": m.start(), "end": m.end(),
+                             "mention": m[0]})
+            at = m.end()
+        at = f["end"]
+    return more
+
+
+def name_words(found: dict) -> list[dict]:
+    """A mention of a name word by word; words before the last are given names of the gender its title states."""
+    titles = _TITLES.match(found["mention"])
+    genders = [_GENDER[t.rstrip(".").lower()] for t in titles[0].split()]
+    gender = next((g for g in genders if g != "n"), "n")
+    words = list(_WORDS.finditer(found["mention"], titles.end()))
+    # Of a name with a hyphen at its end, as of a single word, all is the family's.
+    family = found["mention"].rfind(" ") + 1
+    return [{"kind": "name", "entity": w[0].lower(), "start": found["start"] + w.start(), "end": found["start"] + w.end(),
+             "mention": w[0], "gender": gender if titles[0] and w.start() < family else None} for w in words]
+
+
 def find_entities(text: str | None) -> list[dict]:
     """Personal data and secrets in a text, in order, without overlaps."""
     if not text or not _HINT.search(text):
         return []
-    return [{"kind": m.lastgroup, "entity": canonical(m.lastgroup, m[0]), "start": m.start(), "end": m.end(),
-             "mention": m[0]} for m in _ANY.finditer(text)]
+    found = [{"kind": m.lastgroup, "entity": canonical(m.lastgroup, m[0]), "start": m.start(), "end": m.end(),
+              "mention": m[0]} for m in _ANY.finditer(text)]
+    return sorted(found + _untitled(text, found), key=lambda f: f["start"])
 
 
 class _Draw:
@@ -100,12 +158,29 @@ class _Draw:
 
 
 def _script(text: str) -> str:
-    return "cyrillic" if any("CYRILLIC" in unicodedata.name(c, "") for c in text if c.isalpha()) else "latin"
+    """The first script other than Latin that a text has letters of, or Latin."""
+    scripts = (unicodedata.name(c, "LATIN").split()[0].lower() for c in text if c.isalpha())
+    return next((s for s in scripts if s != "latin"), "latin")
+
+
+@cache
+def _alphabet(script: str, block: int) -> str:
+    """Small or caseless letters of a script, from the 128 characters of a block."""
+    if script == "cyrillic":
+        return "абвгдежзиклмнопрстуфхцчшэюя"
+    near = [chr(c) for c in range(block * 128, block * 128 + 128)] if script != "latin" else []
+    return "".join(c for c in near if unicodedata.name(c, "").lower().startswith(script)
+                   and unicodedata.category(c) in ("Ll", "Lo")) or "abcdefghijklmnopqrstuvwxyz"
+
+
+def _letters(text: str) -> str:
+    script = _script(text)
+    return _alphabet(script, next((ord(c) // 128 for c in text if c.isalpha() and _script(c) == script), 0))
 
 
 def _like(text: str, draw: _Draw) -> str:
-    """Other letters and digits in the same places; letters without a case partner stay in their block's basics."""
-    letters = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзиклмнопрстуфхцчшэюя"}[_script(text)]
+    """Other letters and digits in the same places; the letters are of the text's script."""
+    letters = _letters(text)
     return "".join(str(draw.below(10)) if c.isdigit() else letters[draw.below(len(letters))] if c.isalpha() else c
                    for c in text)
 
@@ -137,9 +212,14 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
         return body + (valid if _luhn(entity) == 0 else str((int(valid) + 1 + draw.below(9)) % 10))
     gender, _, name = entity.partition(":")
     script = _script(name)
-    given, syllables = GIVEN[script, gender].split(), SYLLABLES[script].split()
-    family = "".join(syllables[draw.below(len(syllables))] for _ in range(2 + attempt // 4))
-    return f"{gender}:" + (f"{given[draw.below(len(given))].lower()} {family}" if " " in name else family)
+    if script not in SYLLABLES:
+        letters = _letters(name)
+        return "".join(letters[draw.below(len(letters))] for _ in range(len(name) + attempt))
+    syllables = SYLLABLES[script].split()
+    given = GIVEN[script, gender].lower().split() if gender else [""]
+    # Where names run out, longer ones follow.
+    return given[draw.below(len(given))] + "".join(
+        syllables[draw.below(len(syllables))] for _ in range(attempt + (0 if gender else 2)))
 
 
 def written_like(kind: str, mention: str, replacement: str) -> str:
@@ -148,10 +228,7 @@ def written_like(kind: str, mention: str, replacement: str) -> str:
         digits = iter(replacement)
         return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     if kind == "name":
-        title, _, name = mention.partition(" ")
-        new = replacement.partition(":")[2]
-        new = new.upper() if name.isupper() else new.title()
-        return f"{title} {new.replace(' ', '-') if '-' in name else new}"
+        return replacement.upper() if mention.isupper() and len(mention) > 1 else replacement.capitalize()
     return replacement.upper() if mention.isupper() else replacement
 
 
@@ -165,6 +242,11 @@ def _arrow(function, columns: str):
     return run
 
 
+def _bare(entity: str) -> Column:
+    """An entity without the gender that stands before a given name."""
+    return F.when(F.col("kind") == "name", F.substring_index(entity, ":", -1)).otherwise(F.col(entity))
+
+
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """A surrogate for each distinct (kind, entity), unlike any other surrogate or entity.
 
@@ -178,7 +260,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             return surrogate(key, kind, entity, attempt)
 
         drawn = pending.mapInArrow(_arrow(draw, "surrogate"), "kind string, entity string, surrogate string")
-        taken = known.select("kind", F.col("entity").alias("surrogate"))
+        taken = known.select("kind", _bare("entity").alias("surrogate"))
         if settled is not None:
             taken = taken.union(settled.select("kind", "surrogate"))
         first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("entity")) == 1
@@ -197,8 +279,10 @@ def replace_personal_data(documents: DataFrame, *, key: bytes | None = None, tex
     """The documents with personal data in ``text`` replaced by surrogates; other columns stay as they are.
 
     Covers e-mail addresses, phone and card numbers, IPv4 addresses, access
-    tokens and names after a form of address. With the same ``key`` an entity
-    gets the same first draw in every run; without one a random key is made
+    tokens and names: a name must follow a form of address once in a text, then
+    all its mentions there are replaced. Initials and particles stay. With the
+    same ``key`` an entity gets the same first draw in every run (a given name
+    where titles state the same gender for it); without one a random key is made
     and the replacements can't be linked to another run's. Texts that are
     null, empty or free of such data are returned unchanged, repeated rows are
     all kept.
@@ -210,17 +294,25 @@ def replace_personal_data(documents: DataFrame, *, key: bytes | None = None, tex
         for batch in batches:
             for size, content, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if found := find_entities(value):
-                    yield pa.RecordBatch.from_pylist([{"size": size, "content": content, **f} for f in found],
+                    parts = [p for f in found for p in (name_words(f) if f["kind"] == "name" else [f])]
+                    yield pa.RecordBatch.from_pylist([{"size": size, "content": content, **p} for p in parts],
                                                      schema=found_schema)
 
     found_schema = pa.schema([("size", pa.int32()), ("content", pa.int64()), ("kind", pa.string()),
                               ("entity", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                              ("mention", pa.string())])
+                              ("mention", pa.string()), ("gender", pa.string())])
     # Equal texts hold equal entities, so their content names them: ids may repeat or be missing.
     content = [F.length(text).alias("size"), F.xxhash64(text).alias("content")]
     mentions = (documents.select(*content, F.col(text).alias("text")).where("text is not null")
                 .mapInArrow(find, f"size int, content bigint, {MENTION}").distinct().checkpoint())
-    replaced = (mentions.join(assign_surrogates(mentions, key), ["kind", "entity"])
+    # A given name has one gender in the corpus: the one that titles state for it, if they agree.
+    stated = [F.max(F.col("gender") == g) for g in "fm"]
+    gender = F.when(F.max("gender").isNull(), "").when(stated[0] == stated[1], "n").when(stated[0], "f").otherwise("m")
+    entities = (mentions.groupBy("kind", "entity").agg(gender.alias("gender"))
+                .withColumn("entity", F.when(F.col("kind") == "name", F.concat("gender", F.lit(":"), "entity"))
+                            .otherwise(F.col("entity"))))
+    assigned = assign_surrogates(entities, key).withColumn("entity", _bare("entity"))
+    replaced = (mentions.join(assigned, ["kind", "entity"])
                 .select("size", "content", "start", "end", "kind", "mention", "surrogate")
                 .mapInArrow(_arrow(lambda s, c, a, e, kind, mention, new: written_like(kind, mention, new), "new"),
                             "size int, content bigint, start int, end int, kind string, mention string, "
