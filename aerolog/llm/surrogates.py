@@ -62,22 +62,46 @@ _WORD = (rf"(?!(?:{_TITLE}|{'|'.join(NO_NAMES.split())})(?!\w))"
          rf"(?:[{_UPPER}]{_REST}+|[^\W\d_{_UPPER}{_LOWER}]{_REST}*)")
 _PARTICLE = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el) +)"
 
+# How keys of widespread services begin.
+KEY_PREFIX = (r"(?:sk|pk|rk)_(?:live|test)_|sk-(?:proj-|ant-)?|gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|AKIA|ASIA|AIza"
+              r"|npm_|pypi-|hf_|SG\.")
+SECRET_NAME = r"(?:(?<![A-Za-z])(?:[kK]ey|KEY|[tT]oken|TOKEN|[sS]ecret|SECRET)|(?<=[a-z])(?:Key|Token|Secret)|apikey|APIKEY)"
+PASSWORD_NAME = "(?:[pP]ass(?:[wW]ord|wd|phrase)|PASS(?:WORD|WD|PHRASE)|[pP]wd|PWD)"
+
 # Where two patterns match at one place the earlier one counts.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<=[\"'=:\s])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])",
+    "secret": (r"(?<=[\"'=:\s])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
+               r"|(?<![\w-])(?:eyJ[\w-]{5,}\.eyJ[\w-]{5,}\.[\w-]{10,}"  # a web token: two JSON objects and a signature
+               rf"|(?:{KEY_PREFIX})(?=[A-Za-z_-]*\d)[\w-]{{16,}}(?:\.[\w-]{{16,}})?)"
+               # The value given to a name like api_key: with a digit in it, or for passwords anything in quotes.
+               rf"|(?:{SECRET_NAME}|{PASSWORD_NAME})[\"']?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}"
+               r"(?:\"(?=[^\"\s]*\d)(?P<double>[^\"\s]{6,})\"|'(?=[^'\s]*\d)(?P<single>[^'\s]{6,})'"
+               r"|(?!https?:)(?=[^\s\"',;()<>\[\]{}]*\d)(?P<plain>[^\s\"',;()<>\[\]{}]{6,})(?<![.:!?])(?![(\[\w]))"
+               rf"|{PASSWORD_NAME}[\"']?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}(?:\"(?P<word>[^\"\s]{{6,}})\"|'(?P<term>[^'\s]{{6,}})')"),
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     # Country code 1 has ten more digits; elsewhere groups vary. Another number may follow at once.
     "phone": (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-              r"|[2-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,4})(?!\d|\.\d)"),
+              r"|[2-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,4})(?!\d|\.\d)"
+              # 00 in place of the plus
+              r"|(?<![\w+.,/-])(?:00[1-9]\d{0,2}[ .-](?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){2,4}"
+              # North American numbers without the country
+              r"|(?:1[ .-])?(?:\([2-9]\d\d\) ?[2-9]\d\d[ .-]|[2-9]\d\d(?P<by>[.-])[2-9]\d\d(?P=by))\d{4}"
+              # An area code with its 0 and 9 to 12 digits in all, but no date and no end of a grouped number
+              r"|(?=\(?0[1-9])(?!\d\d(?P<sep>[./-])\d\d(?P=sep)(?:19|20)\d\d(?!\d))(?!(?<=\d )0\d\d(?: \d{3})+(?!\d))"
+              r"(?=(?:[ ()/.-]{0,3}\d){9,12}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/-] ?|[ .]))\d{2,8}(?:[ .-]\d{2,8}){0,4})"
+              r"(?!\d|[.,-]\d)"),
     "card": (r"(?<![\d.,-])(?:\d{13,19}|(?:\d{4} ){3}\d{4}(?: \d{3})?|(?:\d{4}-){3}\d{4}(?:-\d{3})?"
              r"|\d{4}[ -]\d{6}[ -]\d{5})(?!\d|[.,-]\d)"),
     "name": (rf"(?<!\w)(?:(?:{_TITLE})\.? +)+(?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*"
              rf"(?: (?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*){{0,2}}"),
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
+_VALUES = ("double", "single", "plain", "word", "term")
 # Without one of these a text can hold none of the patterns.
-_HINT = re.compile(rf"@|\d|(?:{_TITLE})\b")
+_HINT = re.compile(rf"@|\d|(?:{_TITLE})\b|{PASSWORD_NAME}")
+_HEX = re.compile("[0-9A-Fa-f]{32,}")
+_PREFIX = re.compile(rf"(?:{KEY_PREFIX}|eyJ)?")
 _TITLES = re.compile(rf"(?:(?:{_TITLE})\.? +)*")
 _WORDS = re.compile(_WORD)
 MENTION = "kind string, entity string, start int, end int, mention string, gender string"
@@ -89,8 +113,13 @@ def _digits(text: str) -> str:
 
 def canonical(kind: str, mention: str) -> str:
     """What all mentions of one entity share, whatever their spacing or case."""
+    if kind == "phone" and "+" not in mention:  # as with the country, where the form tells it
+        digits = _digits(mention)
+        return digits[2:] if digits[:2] == "00" else digits if digits[0] in "01" else "1" + digits
     if kind in ("phone", "card"):
         return _digits(mention)
+    if kind == "secret" and not _HEX.fullmatch(mention):
+        return mention
     if kind == "name":
         return " ".join(_WORDS.findall(mention[_TITLES.match(mention).end():])).lower()
     return mention.lower()
@@ -136,8 +165,11 @@ def find_entities(text: str | None) -> list[dict]:
     """Personal data and secrets in a text, in order, without overlaps."""
     if not text or not _HINT.search(text):
         return []
-    found = [{"kind": m.lastgroup, "entity": canonical(m.lastgroup, m[0]), "start": m.start(), "end": m.end(),
-              "mention": m[0]} for m in _ANY.finditer(text)]
+    found = []
+    for m in _ANY.finditer(text):
+        part = next((g for g in _VALUES if m[g]), 0) if m.lastgroup == "secret" else 0
+        found.append({"kind": m.lastgroup, "entity": canonical(m.lastgroup, m[part]), "start": m.start(part),
+                      "end": m.end(part), "mention": m[part]})
     return sorted(found + _untitled(text, found), key=lambda f: f["start"])
 
 
@@ -198,12 +230,22 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
         return (f"{_like(local, draw)}{more}@{_like(domain.split('.')[0], draw)}"
                 f".example.{('com', 'net', 'org')[draw.below(3)]}")
     if kind == "secret":
-        return "".join("0123456789abcdef"[draw.below(16)] if c.isalnum() else c for c in entity)
+        if _HEX.fullmatch(entity):
+            return "".join("0123456789abcdef"[draw.below(16)] for _ in entity)
+        start = _PREFIX.match(entity).end()
+        drawn = "".join(str(draw.below(10)) if c.isdigit() else chr(ord("A" if c.isupper() else "a") + draw.below(26))
+                        if c.isalpha() else c for c in entity[start:])
+        return entity[:start] + drawn + "".join(str(draw.below(10)) for _ in range(attempt // 4))
     if kind == "ip":  # from the block reserved for future use, until that is crowded
         return ".".join(str(n) for n in (240 + draw.below(15) if attempt < 16 else 1 + draw.below(254),
                                          draw.below(256), draw.below(256), 1 + draw.below(254)))
     if kind == "phone":  # the country stays: one digit from 1 and 7 on, two at least elsewhere
-        country = 1 if entity[0] in "17" else 2
+        country = 1 if entity[0] in "017" else 2
+        if entity[0] == "1" and len(entity) == 11:  # area and exchange start from 2
+            digits = [str(2 + draw.below(8) if i in (0, 3) else draw.below(10)) for i in range(10 + attempt // 16)]
+            return "1" + "".join(digits)
+        if entity[0] == "0":
+            return f"0{1 + draw.below(9)}" + "".join(str(draw.below(10)) for _ in range(len(entity) - 2 + attempt // 16))
         # Where a country's numbers of one length are used up, longer ones follow.
         return entity[:country] + "".join(str(draw.below(10)) for _ in range(len(entity) - country + attempt // 16))
     if kind == "card":  # valid numbers stay valid
@@ -225,11 +267,14 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
 def written_like(kind: str, mention: str, replacement: str) -> str:
     """A surrogate in the form of one mention: its separators, title and case."""
     if kind in ("phone", "card"):
+        if kind == "phone" and "+" not in mention:
+            own = _digits(mention)
+            replacement = "00" + replacement if own[:2] == "00" else replacement if own[0] in "01" else replacement[1:]
         digits = iter(replacement)
         return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
     if kind == "name":
         return replacement.upper() if mention.isupper() and len(mention) > 1 else replacement.capitalize()
-    return replacement.upper() if mention.isupper() else replacement
+    return replacement.upper() if mention.isupper() and (kind != "secret" or _HEX.fullmatch(mention)) else replacement
 
 
 def _arrow(function, columns: str):
@@ -278,8 +323,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(documents: DataFrame, *, key: bytes | None = None, text: str = "text") -> DataFrame:
     """The documents with personal data in ``text`` replaced by surrogates; other columns stay as they are.
 
-    Covers e-mail addresses, phone and card numbers, IPv4 addresses, access
-    tokens and names: a name must follow a form of address once in a text, then
+    Covers e-mail addresses, phone numbers (international, North American, or
+    with an area code that starts with 0), card numbers, IPv4 addresses,
+    access tokens, values assigned to names like key or password, and names: a name must follow a form of address once in a text, then
     all its mentions there are replaced. Initials and particles stay. With the
     same ``key`` an entity gets the same first draw in every run (a given name
     where titles state the same gender for it); without one a random key is made
