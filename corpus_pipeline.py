@@ -30,11 +30,13 @@ def keep_good_text(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id; those without an id all stay."""
-    first = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").withColumn("_content", F.xxhash64("text"))
-    return (kept.dropDuplicates(["doc_id", "_content"]).select(*documents.columns)
-            .unionByName(documents.where("doc_id is null")))
+    """Of each group of near-duplicates keep the first stored row, whatever the documents' own ids."""
+    # Stored, as numbers given anew in a second read could differ.
+    path = f"{work_dir(spark, 'rows')}/numbered"
+    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    first = near_duplicate_groups(rows, doc_id="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*documents.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

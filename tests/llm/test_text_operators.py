@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from aerolog.llm.decontamination import find_benchmark_passages
 from aerolog.llm.simhash import near_duplicate_groups
 from aerolog.llm.substrings import remove_repeated_passages
@@ -158,3 +159,13 @@ def test_empty_tables_give_empty_results(spark):
     assert find_benchmark_passages(none, items).count() == 0
     some = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     assert [r.n_hit for r in find_benchmark_passages(some, items).collect()] == [0]
+
+
+def test_one_of_each_stays_where_ids_are_missing_or_repeated(spark):
+    """Rows 1 and 2 share an id but not a text; copies of both stand under other ids or none."""
+    one, two = (" ".join(f"{w}{i}" for i in range(60)) for w in ("red", "blue"))
+    rows = [(5, one), (5, two), (3, two), (None, one), (None, one), (7, one)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([one, two])
