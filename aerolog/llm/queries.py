@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolog.llm.context_trees import score_language
 from aerolog.llm.decontamination import find_benchmark_passages
 from aerolog.llm.language import identify_language
 from aerolog.llm.packing import pack_documents
@@ -86,3 +87,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archive_pages(table(spark, folder, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                              F.col("refers_to_page").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document by word shares and by context trees; a seventh of the ids is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = score_language(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
