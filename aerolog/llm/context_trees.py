@@ -12,6 +12,7 @@ are sent to the tasks, a bounded number of them; the rest are joined.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +29,9 @@ DEPTH = 5
 SPACE = 0x20
 # Trees are grown apart from each other below contexts of this length, of which there are at most 65,536.
 SPLIT_DEPTH = 2
-# Distinct byte strings per task that grows trees, and entries sent to all tasks.
+# Distinct byte strings per task that grows trees, and entries of each kind sent to all tasks.
 TREE_ROWS = 1 << 20
-FREQUENT = 1 << 21
+FREQUENT = 1 << 20
 TALLY_ROWS = 1 << 20
 PART_BYTES = 1 << 20
 
@@ -291,61 +292,66 @@ def score_strings(strings: DataFrame) -> DataFrame:
     return apart.mapInArrow(scores, "key bigint, uses bigint, score double")
 
 
-def add_up(texts: DataFrame, values: DataFrame, names: list[str]) -> DataFrame:
+def add_up(texts: DataFrame, values: list[DataFrame]) -> DataFrame:
     """Sum the values of all words and byte strings in each text.
 
-    ``texts`` has columns that tell its rows apart, then the text, which the
-    sums replace. ``values`` has kind, key, uses and the columns ``names`` for
-    every key. The most used keys, at most ``FREQUENT``, are looked up in the
-    tasks; the others, each rare, are joined.
+    ``texts`` has columns that tell its rows apart, then the text. In its place
+    come the number of keys of each kind (n_word, n_bytes) and the sums.
+    ``values`` has a table for each kind with key, uses and one or more values
+    for every key. The most used keys, at most ``FREQUENT`` a kind, are looked
+    up in the tasks; the others, each rare, are joined.
     """
     size = F.floor(F.log2("uses")).cast("int")
-    sizes = {r["size"]: r["count"] for r in values.groupBy(size.alias("size")).count().collect()}
-    least = next((s for s in sorted(sizes) if sum(n for t, n in sizes.items() if t >= s) <= FREQUENT), 64)
-    table = values.where(size >= least).select("kind", "key", *names).toPandas()
-    by_kind = [table[table["kind"] == kind] for kind in range(len(KINDS))]
-    frequent = texts.sparkSession.sparkContext.broadcast(
-        [(t["key"].to_numpy().copy(), t[names].to_numpy(np.float64).T.copy()) for t in by_kind])
-    kept = texts.columns[:-1]
+    tables, others = [], []
+    for frame in values:
+        sizes = {r["size"]: r["count"] for r in frame.groupBy(size.alias("size")).count().collect()}
+        least = next((s for s in sorted(sizes) if sum(n for t, n in sizes.items() if t >= s) <= FREQUENT), 64)
+        tables.append([c.to_numpy() for c in frame.where(size >= least).drop("uses").toArrow().columns])
+        others.append(frame.where(size < least).withColumnRenamed("key", "_key"))
+    frequent = texts.sparkSession.sparkContext.broadcast(tables)
+    del tables
+    kept, names = texts.columns[:-1], [frame.columns[2:] for frame in values]
+    sums = [*(f"n_{kind}" for kind, _ in KINDS), *sum(names, [])]
 
     def look_up(batches):
-        tables = [Lookup(keys) for keys, _ in frequent.value]
+        lookups = [Lookup(keys) for keys, *_ in frequent.value]
         for batch in batches:
-            for kind, (_, keys_in) in enumerate(KINDS):
+            for kind, (label, keys_in) in enumerate(KINDS):
                 for row, keys in keys_in(batch.column(len(kept))):
                     first = int(row.min())
                     row, count = row - first, int(row.max()) - first + 1
-                    at = tables[kind].find(keys)
-                    found = at >= 0
-                    # A sum that is zero for the whole kind needs no look-up.
-                    sums = [np.bincount(row[found], v[at[found]], count) if v.any() else np.zeros(count)
-                            for v in frequent.value[kind][1]]
-                    rare = np.flatnonzero(~found)
+                    at = lookups[kind].find(keys)
+                    rare = np.flatnonzero(at < 0)
+                    held = (row, at) if not len(rare) else (row[at >= 0], at[at >= 0])
+                    found = {f"n_{label}": np.bincount(row, minlength=count)} | {
+                        n: np.bincount(held[0], v[held[1]], count) for n, v in zip(names[kind], frequent.value[kind][1:])}
                     rare = rare[np.argsort(row[rare], kind="stable")]
                     ends = np.r_[0, np.cumsum(np.bincount(row[rare], minlength=count))].astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
                         [*(c.slice(first, count) for c in batch.columns[:-1]), pa.array(np.full(count, kind, np.int32)),
-                         *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
-                        names=[*kept, "_kind", *names, "_rare"])
+                         *(pa.array(found[n].astype(float) if n in found else np.zeros(count)) for n in sums),
+                         pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
+                        names=[*kept, "_kind", *sums, "_rare"])
 
     columns = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1]), "_kind int",
-               *(f"{n} double" for n in names), "_rare array<bigint>"]
+               *(f"{n} double" for n in sums), "_rare array<bigint>"]
     part = texts.mapInArrow(look_up, ", ".join(columns)).checkpoint()
-    others = values.where(size < least).select(F.col("kind").alias("_kind"), F.col("key").alias("_key"), *names)
-    rare = part.select(*kept, "_kind", F.explode("_rare").alias("_key")).join(others, ["_kind", "_key"])
-    return (part.select(*kept, *names).union(rare.select(*kept, *names))
-            .groupBy(*kept).agg(*[F.sum(n).alias(n) for n in names]))
+    total = part.select(*kept, *sums)
+    for kind, frame in enumerate(others):
+        rare = part.where(F.col("_kind") == kind).select(*kept, F.explode("_rare").alias("_key")).join(frame, "_key")
+        total = total.union(rare.select(*kept, *[n if n in names[kind] else F.lit(0.0).alias(n) for n in sums]))
+    return total.groupBy(*kept).agg(*[F.sum(n).alias(n) for n in sums])
 
 
 def score_language(documents: DataFrame, learn: Column, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text by a model of those texts for which ``learn`` is true.
 
-    A text counts as its words in lower case (A-Z) with one space between, and
-    one end. Returns for each row its id with n_tokens (words and end), n_known
-    (tokens that the texts learnt from have), train_tokens (tokens learnt from),
-    base_score (log10 probability by the tokens' shares, one added to each
-    count) and score (log10 probability by the context trees; times
-    -log2(10) and divided by the text's length it is the code length per byte).
+    A text counts as its words in lower case (A-Z) with one space after each,
+    and one end. Returns for each row its id with n_tokens (words and end),
+    n_known (tokens that the texts learnt from have), train_tokens (tokens
+    learnt from), base_score (log10 probability by the tokens' shares, one added
+    to each count), score (log10 probability by the context trees) and
+    bits_per_byte (the code length that this gives).
 
     Null texts are scored as empty ones, and a null ``learn`` counts as false.
     Repeated rows and ids are scored one by one. Without texts to learn from
@@ -355,13 +361,10 @@ def score_language(documents: DataFrame, learn: Column, *, doc_id: str = "doc_id
     keys = count_keys(documents.select(F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))).checkpoint()
     words, strings = (keys.where(F.col("kind") == kind) for kind in range(len(KINDS)))
     total, distinct = words.agg(F.coalesce(F.sum("learnt"), F.lit(0)), F.count_if(F.col("learnt") > 0)).first()
-    none = F.lit(0.0)
-    values = words.select(
-        "kind", "key", "uses", F.lit(1.0).alias("n_tokens"), (F.col("learnt") > 0).cast("double").alias("n_known"),
-        F.log10((F.col("learnt") + 1) / F.lit(float(total + distinct + 1))).alias("base_score"), none.alias("score"))
-    values = values.union(score_strings(strings).select(F.lit(1), "key", "uses", none, none, none, "score")).checkpoint()
+    shares = words.select("key", "uses", (F.col("learnt") > 0).cast("double").alias("n_known"),
+                          F.log10((F.col("learnt") + 1) / F.lit(float(total + distinct + 1))).alias("base_score"))
     rows = documents.select(F.monotonically_increasing_id().alias("_row"), F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-    sums = add_up(rows, values, ["n_tokens", "n_known", "base_score", "score"])
-    return sums.select(F.col("_id").alias(doc_id), F.col("n_tokens").cast("long").alias("n_tokens"),
+    sums = add_up(rows, [shares, score_strings(strings).checkpoint()])
+    return sums.select(F.col("_id").alias(doc_id), F.col("n_word").cast("long").alias("n_tokens"),
                        F.col("n_known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                       "base_score", "score")
+                       "base_score", "score", (-F.col("score") * math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))
