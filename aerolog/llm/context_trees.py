@@ -33,7 +33,7 @@ SPLIT_DEPTH = 2
 TREE_ROWS = 1 << 20
 FREQUENT = 1 << 20
 TALLY_ROWS = 1 << 20
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 19
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -223,7 +223,7 @@ KINDS = (("word", _words_in), ("bytes", _strings_in))
 def count_keys(texts: DataFrame) -> DataFrame:
     """Every distinct word and byte string of ``texts`` (text, learn): kind, key, uses, and uses in texts to learn from."""
     def together(held: list[pa.Table]) -> pa.Table:
-        return (pa.concat_tables(held).group_by(["kind", "key"]).aggregate([("uses", "sum"), ("learnt", "sum")])
+        return (pa.concat_tables(held).group_by(["kind", "key"], use_threads=False).aggregate([("uses", "sum"), ("learnt", "sum")])
                 .rename_columns(["kind", "key", "uses", "learnt"]).combine_chunks())
 
     def tally(batches):
@@ -237,13 +237,16 @@ def count_keys(texts: DataFrame) -> DataFrame:
                         distinct, uses = np.unique(keys[learn[row] == learnt], return_counts=True)
                         held.append(pa.table({"kind": np.full(len(uses), kind, np.int32), "key": distinct, "uses": uses,
                                               "learnt": uses * learnt}))
-                    if sum(map(len, held)) > 4 * TALLY_ROWS:
+                    if sum(map(len, held)) > 2 * TALLY_ROWS:
                         held = [together(held)]
-                        if len(held[0]) > 2 * TALLY_ROWS:
+                        if len(held[0]) > 1.5 * TALLY_ROWS:
                             yield from held[0].to_batches(1 << 16)
                             held = []
         if held:
             yield from together(held).to_batches(1 << 16)
+        # The worker goes on to other tasks; what it no longer needs is given back.
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
     return (texts.mapInArrow(tally, "kind int, key bigint, uses bigint, learnt bigint")
             .groupBy("kind", "key").agg(F.sum("uses").alias("uses"), F.sum("learnt").alias("learnt")))
@@ -332,6 +335,7 @@ def add_up(texts: DataFrame, values: list[DataFrame]) -> DataFrame:
                          *(pa.array(found[n].astype(float) if n in found else np.zeros(count)) for n in sums),
                          pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[rare]))],
                         names=[*kept, "_kind", *sums, "_rare"])
+        pa.default_memory_pool().release_unused()
 
     columns = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema.fields[:-1]), "_kind int",
                *(f"{n} double" for n in sums), "_rare array<bigint>"]
