@@ -29,7 +29,7 @@ FAMILIES = {
 }
 BUCKETS = 1 << 12
 PER_LANGUAGE = 250
-MAX_TRAINING_CHARS = 8_000
+LABEL_BYTES = 2 << 20
 _SYMBOL = np.where([chr(b).isalpha() or b >= 128 for b in range(256)], LOWER, 32).astype(np.uint8)
 
 
@@ -139,15 +139,16 @@ def identify_language(documents: DataFrame, labelled: DataFrame | None = None, *
                       per_language: int = PER_LANGUAGE) -> DataFrame:
     """Append held_out, lang_pred and score to every document.
 
-    Learns from at most ``per_language`` texts of each known language, of up to
-    ``MAX_TRAINING_CHARS`` characters, outside the held-out quarter of ids, and
+    Learns from at most ``per_language`` texts of each known language, whole
+    ones of ``LABEL_BYTES`` in all, outside the held-out quarter of ids, and
     reads every text whole. ``und`` with score 0 where the text is null or has
     no letter, or where no language could be learned. ``families`` maps family
-    names to codes separated by spaces. Other columns pass through.
+    names to codes separated by spaces. Other columns pass through; columns named
+    as the new ones are replaced.
     """
     labelled = documents if labelled is None else labelled
     texts, known = training_texts(labelled, labelled, language, doc_id=doc_id, text=text,
-                                  per_label=per_language, max_chars=MAX_TRAINING_CHARS)
+                                  per_label=per_language, label_bytes=LABEL_BYTES)
     tree = FamilyTree(texts, known, families or FAMILIES) if texts else None
 
     def score(data, offsets):

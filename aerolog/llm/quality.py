@@ -18,9 +18,9 @@ HALF_CHUNK = 128
 FILTER_BYTES, STRIDE = 8, 2
 STEPS = HALF_CHUNK // STRIDE
 PADDING = 256
-# At most this many texts of each label are learned from.
+# At most this many texts of each label are learned from, and bytes of them where the longest can be left out.
 PER_LABEL = 900
-MAX_TRAINING_CHARS = 8_000
+LABEL_BYTES = 4 << 20
 
 
 class ByteNetwork:
@@ -103,7 +103,8 @@ class ByteNetwork:
                 "inner_offset": d_inner.sum(0), "out": hidden.T @ d_each, "out_offset": d_each.sum(keepdims=True)}
 
     def fit(self, texts: list[bytes], truth: np.ndarray, passes: int = 6, batch: int = 24, rate: float = 0.004):
-        """Adam over shuffled batches of whole texts."""
+        """Adam over shuffled batches of whole texts, smaller ones where texts are few."""
+        batch = max(1, min(batch, len(texts) // 32))
         order = np.random.default_rng(1)
         mean = {k: np.zeros_like(v) for k, v in self.params.items()}
         square = {k: np.zeros_like(v) for k, v in self.params.items()}
@@ -127,13 +128,14 @@ def score_quality(documents: DataFrame, labels: DataFrame, *, doc_id: str = "doc
     """Append held_out, score (probability of label 1) and predicted to every document.
 
     The network learns from at most ``per_label`` texts of each label 0 and 1,
-    of up to ``MAX_TRAINING_CHARS`` characters, outside the held-out quarter of
+    whole ones of ``LABEL_BYTES`` in all, outside the held-out quarter of
     ids; then it reads every text whole. Null and empty texts are scored as
     empty ones. Without usable labels of both kinds the score is the share of
-    label 1 seen, or 0.5. Rows and other columns pass through.
+    label 1 seen, or 0.5. Rows and other columns pass through; columns named as
+    the new ones are replaced.
     """
     texts, truth = training_texts(documents, labels.where(F.col(label).isin(0, 1)), label, doc_id=doc_id, text=text,
-                                  per_label=per_label, max_chars=MAX_TRAINING_CHARS)
+                                  per_label=per_label, label_bytes=LABEL_BYTES)
     truth = np.array(truth, np.float32)
     network = ByteNetwork().fit(texts, truth) if len(set(truth.tolist())) == 2 else None
     share = float(truth.mean()) if len(truth) else 0.5

@@ -22,13 +22,15 @@ def held_out(doc_id: str) -> Column:
 
 
 def training_texts(documents: DataFrame, labels: DataFrame, label: str, *, doc_id: str, text: str,
-                   per_label: int, max_chars: int) -> tuple[list[bytes], list]:
+                   per_label: int, label_bytes: int) -> tuple[list[bytes], list]:
     """Up to ``per_label`` labelled texts of each label, outside the held-out fold.
 
     Each label's ids are thinned to about three times as many by their hash,
     then ranked; the chosen ones (at most ``per_label`` times the number of
-    labels) are sent to the scan of the texts. Texts above
-    ``max_chars`` characters are left out of training, never cut.
+    labels) are sent to the scan of the texts. An id gives one text to each of
+    its labels, the least where it is repeated. Texts are whole, whatever their
+    length: where a label's chosen ones exceed ``label_bytes`` its longest are
+    left out, but never the last one.
     """
     ids = labels.where(F.col(doc_id).isNotNull() & F.col(label).isNotNull() & ~held_out(doc_id)).select(
         F.col(doc_id).alias("_id"), F.col(label).alias("_label")).distinct()
@@ -39,10 +41,13 @@ def training_texts(documents: DataFrame, labels: DataFrame, label: str, *, doc_i
     order = Window.partitionBy("_label").orderBy(F.crc32(F.col("_id").cast("string").cast("binary")), "_id")
     chosen = (thinned.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label)
               .select("_id", "_label"))
-    rows = (documents.where(F.col(text).isNotNull() & (F.length(text) <= max_chars))
-            .select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
-            .join(F.broadcast(chosen), "_id").select("_id", "_label", "_text").toPandas()
-            .sort_values(["_id", "_label", "_text"]))
+    texts = (documents.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+             .join(F.broadcast(chosen), "_id").groupBy("_id", "_label").agg(F.min("_text").alias("_text"))
+             .withColumn("_size", F.octet_length("_text")))
+    shortest = Window.partitionBy("_label").orderBy("_size", "_id")
+    rows = (texts.withColumn("_total", F.sum("_size").over(shortest.rowsBetween(Window.unboundedPreceding, 0)))
+            .where((F.col("_total") <= label_bytes) | (F.col("_total") == F.col("_size")))
+            .select("_id", "_label", "_text").toPandas().sort_values(["_id", "_label"]))
     return [t.encode() for t in rows["_text"]], rows["_label"].tolist()
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 import secrets
 import unicodedata
@@ -46,7 +47,8 @@ GIVEN = {
 SYLLABLES = {"latin": "ba del fen gor hal kin lor mar nev pol ras sim tor vel win zan",
              "cyrillic": "ба вел гор дан зим кор лев мир нов пол рас сол тар фед хар ян"}
 # Capitalised words that may follow a form of address but are no names.
-NO_NAMES = ("I The This That These Those We You He She It They If And But Or In On At For To Please Thank Thanks Your My Our "
+NO_NAMES = ("Suite Apt Unit Floor Room "  # in addresses, after Dr for Drive
+            "I The This That These Those We You He She It They If And But Or In On At For To Please Thank Thanks Your My Our "
             "Der Die Das Wir Sie Ich Er Es Und Aber Bitte Je Nous Vous Il Elle Et Mais El Los Las Yo Usted Pero Por Я Мы Вы Он Она И Но")
 # Scripts that write words without spaces, or join endings to names.
 UNSPACED = {"cjk", "hiragana", "katakana", "hangul", "thai", "lao", "khmer", "myanmar"}
@@ -60,6 +62,8 @@ _MARKS = "".join(c for c in _BASIC if unicodedata.category(c) in ("Mn", "Mc"))
 _REST = rf"(?:[^\W\d_]|[{_MARKS}]|['’](?=[{_UPPER}]))"
 _WORD = (rf"(?!(?:{_TITLE}|{'|'.join(NO_NAMES.split())})(?!\w))"
          rf"(?:[{_UPPER}]{_REST}+|[^\W\d_{_UPPER}{_LOWER}]{_REST}*)")
+# Between a title and its name; a line may end there. All repeats are bounded, so that time grows with the text alone.
+_GAP = "(?:[ \u00a0\u202f]{1,3}\n?|\n) {0,3}"
 _PARTICLE = r"(?:(?:von|van|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|bin|ibn|al|el) +)"
 
 # How keys of widespread services begin.
@@ -73,12 +77,16 @@ PATTERNS = {
     "email": r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": (r"(?<=[\"'=:\s])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])"
                r"|(?<![\w-])(?:eyJ[\w-]{5,}\.eyJ[\w-]{5,}\.[\w-]{10,}"  # a web token: two JSON objects and a signature
-               rf"|(?:{KEY_PREFIX})(?=[A-Za-z_-]*\d)[\w-]{{16,}}(?:\.[\w-]{{16,}})?)"
+               rf"|(?:{KEY_PREFIX})(?=[A-Za-z_-]{{0,40}}\d)[\w-]{{16,}}(?:\.[\w-]{{16,}})?)"
                # The value given to a name like api_key: with a digit in it, or for passwords anything in quotes.
                rf"|(?:{SECRET_NAME}|{PASSWORD_NAME})[\"']?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}"
-               r"(?:\"(?=[^\"\s]*\d)(?P<double>[^\"\s]{6,})\"|'(?=[^'\s]*\d)(?P<single>[^'\s]{6,})'"
-               r"|(?!https?:)(?=[^\s\"',;()<>\[\]{}]*\d)(?P<plain>[^\s\"',;()<>\[\]{}]{6,})(?<![.:!?])(?![(\[\w]))"
+               r"(?:\"(?=[^\"\s]{0,200}\d)(?P<double>[^\"\s]{6,})\"|'(?=[^'\s]{0,200}\d)(?P<single>[^'\s]{6,})'"
+               r"|(?!https?:)(?=[^\s\"',;()<>\[\]{}]{0,200}\d)(?P<plain>[^\s\"',;()<>\[\]{}]{6,})(?<![.:!?])(?![(\[\w]))"
                rf"|{PASSWORD_NAME}[\"']?\s{{0,3}}[:=]{{1,2}}\s{{0,3}}(?:\"(?P<word>[^\"\s]{{6,}})\"|'(?P<term>[^'\s]{{6,}})')"),
+    # Written out, or shortened after a first group as addresses in use have it.
+    "ipv6": (r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?=[A-Fa-f]{0,3}\d)[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{1,4}){0,5}::"
+             r"(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])"),
+    "iban": r"(?<![\w-])[A-Z]{2}\d\d(?=(?: ?[A-Z]{0,4}\d){8})(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?!\w)",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     # Country code 1 has ten more digits; elsewhere groups vary. Another number may follow at once.
     "phone": (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
@@ -93,8 +101,8 @@ PATTERNS = {
               r"(?!\d|[.,-]\d)"),
     "card": (r"(?<![\d.,-])(?:\d{13,19}|(?:\d{4} ){3}\d{4}(?: \d{3})?|(?:\d{4}-){3}\d{4}(?:-\d{3})?"
              r"|\d{4}[ -]\d{6}[ -]\d{5})(?!\d|[.,-]\d)"),
-    "name": (rf"(?<!\w)(?:(?:{_TITLE})\.? +)+(?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*"
-             rf"(?: (?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*){{0,2}}"),
+    "name": (rf"(?<!\w)(?:(?:{_TITLE})\.?{_GAP}){{1,5}}(?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*"
+             rf"(?: (?:[{_UPPER}]\. ?)*{_PARTICLE}*{_WORD}(?:-{_WORD})*)*"),
 }
 _ANY = re.compile("|".join(f"(?P<{k}>{p})" for k, p in PATTERNS.items()))
 _VALUES = ("double", "single", "plain", "word", "term")
@@ -102,7 +110,7 @@ _VALUES = ("double", "single", "plain", "word", "term")
 _HINT = re.compile(rf"@|\d|(?:{_TITLE})\b|{PASSWORD_NAME}")
 _HEX = re.compile("[0-9A-Fa-f]{32,}")
 _PREFIX = re.compile(rf"(?:{KEY_PREFIX}|eyJ)?")
-_TITLES = re.compile(rf"(?:(?:{_TITLE})\.? +)*")
+_TITLES = re.compile(rf"(?:(?:{_TITLE})\.?{_GAP})*")
 _WORDS = re.compile(_WORD)
 MENTION = "kind string, entity string, start int, end int, mention string, gender string"
 
@@ -111,6 +119,14 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c.isdigit())
 
 
+def _address(text: str) -> str:
+    """An IPv6 address in its short form; text that only looks like one stays."""
+    try:
+        return ipaddress.IPv6Address(text).compressed
+    except ValueError:
+        return text.lower()
+
+
 def canonical(kind: str, mention: str) -> str:
     """What all mentions of one entity share, whatever their spacing or case."""
     if kind == "phone" and "+" not in mention:  # as with the country, where the form tells it
@@ -120,6 +136,10 @@ def canonical(kind: str, mention: str) -> str:
         return _digits(mention)
     if kind == "secret" and not _HEX.fullmatch(mention):
         return mention
+    if kind == "iban":
+        return mention.replace(" ", "")
+    if kind == "ipv6":
+        return _address(mention)
     if kind == "name":
         return " ".join(_WORDS.findall(mention[_TITLES.match(mention).end():])).lower()
     return mention.lower()
@@ -236,6 +256,11 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
         drawn = "".join(str(draw.below(10)) if c.isdigit() else chr(ord("A" if c.isupper() else "a") + draw.below(26))
                         if c.isalpha() else c for c in entity[start:])
         return entity[:start] + drawn + "".join(str(draw.below(10)) for _ in range(attempt // 4))
+    if kind == "ipv6":  # from the block reserved for documentation
+        return "2001:db8:" + ":".join(f"{1 + draw.below(0xffff):x}" for _ in range(6))
+    if kind == "iban":  # country and form stay, and the check digits are right
+        body = "".join(str(draw.below(10)) if c.isdigit() else chr(ord("A") + draw.below(26)) for c in entity[4:])
+        return f"{entity[:2]}{98 - int(''.join(str(int(c, 36)) for c in body + entity[:2] + '00')) % 97:02}{body}"
     if kind == "ip":  # from the block reserved for future use, until that is crowded
         return ".".join(str(n) for n in (240 + draw.below(15) if attempt < 16 else 1 + draw.below(254),
                                          draw.below(256), draw.below(256), 1 + draw.below(254)))
@@ -272,6 +297,9 @@ def written_like(kind: str, mention: str, replacement: str) -> str:
             replacement = "00" + replacement if own[:2] == "00" else replacement if own[0] in "01" else replacement[1:]
         digits = iter(replacement)
         return "".join(next(digits) if c.isdigit() else c for c in mention) + "".join(digits)
+    if kind == "iban":
+        places = iter(replacement)
+        return "".join(c if c == " " else next(places) for c in mention)
     if kind == "name":
         return replacement.upper() if mention.isupper() and len(mention) > 1 else replacement.capitalize()
     return replacement.upper() if mention.isupper() and (kind != "secret" or _HEX.fullmatch(mention)) else replacement
@@ -324,9 +352,11 @@ def replace_personal_data(documents: DataFrame, *, key: bytes | None = None, tex
     """The documents with personal data in ``text`` replaced by surrogates; other columns stay as they are.
 
     Covers e-mail addresses, phone numbers (international, North American, or
-    with an area code that starts with 0), card numbers, IPv4 addresses,
-    access tokens, values assigned to names like key or password, and names: a name must follow a form of address once in a text, then
-    all its mentions there are replaced. Initials and particles stay. With the
+    with an area code that starts with 0), card numbers, bank
+    account numbers (IBAN), IP addresses, access tokens, values assigned to
+    names like key or password, and names: a name, of any number of words, must
+    follow a form of address once in a text, then all its mentions there are
+    replaced. Initials and particles stay. With the
     same ``key`` an entity gets the same first draw in every run (a given name
     where titles state the same gender for it); without one a random key is made
     and the replacements can't be linked to another run's. Texts that are

@@ -25,7 +25,7 @@ HALF_PASSAGE = 16
 # How steeply the first guess turns an n-gram's log-odds into a probability.
 SHARPNESS = 8.0
 PER_LABEL = 2000
-MAX_TRAINING_CHARS = 6_000
+LABEL_BYTES = 8 << 20
 
 # Letters, digits and non-ASCII bytes stay; anything else ends a word.
 _SYMBOL = np.where([chr(b).isalnum() or b >= 128 for b in range(256)], LOWER, 32).astype(np.uint8)
@@ -158,14 +158,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, *, doc_id: str = "do
                    label: str = "toxic", threshold: float = 0.3, per_label: int = PER_LABEL) -> DataFrame:
     """Append held_out, score (probability of label 1) and predicted to every document.
 
-    Learns from at most ``per_label`` texts of each label 0 and 1, of up to
-    ``MAX_TRAINING_CHARS`` characters, outside the held-out quarter of ids;
+    Learns from at most ``per_label`` texts of each label 0 and 1, whole
+    ones of ``LABEL_BYTES`` in all, outside the held-out quarter of ids;
     then reads every text whole. Null and empty texts are scored as empty ones.
     Without usable labels of both kinds the score is the share of label 1 seen,
-    or 0.5. Rows and other columns pass through.
+    or 0.5. Rows and other columns pass through; columns named as the new ones
+    are replaced.
     """
     texts, truth = training_texts(documents, labels.where(F.col(label).isin(0, 1)), label, doc_id=doc_id, text=text,
-                                  per_label=per_label, max_chars=MAX_TRAINING_CHARS)
+                                  per_label=per_label, label_bytes=LABEL_BYTES)
     share = float(np.mean(truth)) if truth else 0.5
     model = SubwordSoftmax().fit(texts, np.array(truth, int)).scorer() if len(set(truth)) == 2 else None
 

@@ -59,7 +59,8 @@ class VantageTree:
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
         """(query row, neighbour id, distance) of each query's k nearest with another id, ties to the smaller id."""
-        vectors = self.vectors
+        # Stored as given; 32-bit sums would be rounded far beyond ``grain``.
+        vectors = self.vectors.astype(np.float64)
         norms = (vectors ** 2).sum(axis=1)
         own = (queries ** 2).sum(axis=1)
         # More than the relative rounding error of a sum over all components.
