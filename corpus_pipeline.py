@@ -23,28 +23,39 @@ from aerolog.session import work_dir
 LEAST_QUALITY = 0.5
 
 
+def by_place(documents: DataFrame) -> tuple[DataFrame, str, str]:
+    """The documents with columns named by place, so that none is taken for one an operator adds; and id and text."""
+    names = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    return documents.toDF(*names.values()), names["doc_id"], names["text"]
+
+
 def keep_good_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely junk than not."""
-    scored = score_quality(documents, table(spark, folder, "labels"), threshold=LEAST_QUALITY)
-    return scored.where("predicted = 1").select(*documents.columns)
+    rows, doc_id, text = by_place(documents)
+    labels = table(spark, folder, "labels").withColumnRenamed("doc_id", doc_id)
+    scored = score_quality(rows, labels, doc_id=doc_id, text=text, threshold=LEAST_QUALITY)
+    return scored.where("predicted = 1").select(*rows.columns).toDF(*documents.columns)
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep the first stored row, whatever the documents' own ids."""
     # Stored, as numbers given anew in a second read could differ.
     path = f"{work_dir(spark, 'rows')}/numbered"
-    documents.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    named, _, text = by_place(documents)
+    named.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    first = near_duplicate_groups(rows, doc_id="_row").where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(*documents.columns)
+    first = near_duplicate_groups(rows, doc_id="_row", text=text).where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(*named.columns).toDF(*documents.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    keyed = documents.withColumn("_content", F.xxhash64("text"))
-    found = find_benchmark_passages(keyed, table(spark, folder, "benchmark"), doc_id="_content")
+    rows, _, text = by_place(documents)
+    keyed = rows.withColumn("_content", F.xxhash64(text))
+    found = find_benchmark_passages(keyed.select("_content", F.col(text).alias("text")), table(spark, folder, "benchmark"),
+                                    doc_id="_content")
     leaked = found.where("n_hit > 0").select("_content").distinct()
-    return keyed.join(leaked, "_content", "left_anti").select(*documents.columns)
+    return keyed.join(leaked, "_content", "left_anti").select(*rows.columns).toDF(*documents.columns)
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
