@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolog.sources.feed import register
+from aerolog.streaming.streams import land_scan
+from aerolog.tables import RawLog
 
 
 def _write_pages(folder, sizes, limit=2):
@@ -49,3 +52,45 @@ def test_equality_filter_reaches_the_feed(spark, tmp_path):
     got = _read(spark, tmp_path, partitions=2).where(F.col("state") == "X")
     assert sorted(r.record for r in got.collect()) == sorted(
         r.record for r in _read(spark, tmp_path).collect() if json.loads(r.record)["state"] == "X")
+
+
+@pytest.mark.parametrize("body", ['["error"]', '{"records": "none"}', '"over"', "<html>"])
+def test_a_page_without_a_list_of_records_fails_the_read(spark, tmp_path, body):
+    _write_pages(tmp_path, [2, 2, 2, 0])
+    (tmp_path / "page-2.json").write_text(body)
+    with pytest.raises(Exception, match="page at offset 2"):
+        _read(spark, tmp_path).collect()
+
+
+def test_a_missing_folder_fails_the_read_and_null_records_end_it(spark, tmp_path):
+    with pytest.raises(Exception, match="there is no folder"):
+        _read(spark, tmp_path / "nowhere").collect()
+    _write_pages(tmp_path, [2, 2, 2])
+    (tmp_path / "page-2.json").write_text('{"records": null}')
+    assert _read(spark, tmp_path).count() == 2
+
+
+def test_a_failed_scan_goes_on_where_it_stopped(spark, tmp_path):
+    pages, batch_time = tmp_path / "pages", "2025-11-01 10:00:00"
+    pages.mkdir()
+    _write_pages(pages, [2] * 7 + [1])
+    broken = pages / "page-10.json"
+    whole = broken.read_text()
+    broken.write_text("[]")
+    log = RawLog(spark, [], str(tmp_path / "log"))
+    feed = {"pages_dir": str(pages), "limit": 2, "polite_sleep": 0, "batch_pages": 2, "partitions": 2}
+
+    def scan():
+        land_scan(spark, feed, log, str(tmp_path / "position"), batch_time)
+
+    with pytest.raises(Exception, match="page at offset 10"):
+        scan()
+    assert log.read().count() == 8
+    broken.write_text(whole)
+    for page in (0, 2, 4, 6):  # pages read before aren't read again
+        (pages / f"page-{page}.json").write_text('{"records": [{"station": "again"}]}')
+    scan()
+    stations = sorted(json.loads(r.record)["station"] for r in log.read().collect())
+    assert stations == sorted(f"S{i}" for i in range(15))
+    scan()
+    assert log.read().count() == 15
