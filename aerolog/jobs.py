@@ -458,7 +458,7 @@ def merge_batch_into_facts(spark: SparkSession, folder: str) -> DataFrame:
     from aerolog.plans.incremental import FactStore
     before, batch = _split(spark, folder)
     store = FactStore(spark, work_dir(spark, "fact-store") + "/fct_air_quality")
-    store.build(before)
+    store.merge(before)
     store.merge(batch)
     return store.read()
 
@@ -469,11 +469,9 @@ def city_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
     before, batch = _split(spark, folder)
     root = work_dir(spark, "daily-store")
     facts = FactStore(spark, root + "/fct_air_quality")
-    facts.build(before)
     daily = DailyStore(spark, root + "/fct_city_daily")
-    daily.build(facts.read())
-    changed = facts.merge(batch)
-    return daily.upsert(facts, changed)
+    daily.upsert(facts.merge(before))
+    return daily.upsert(facts.merge(batch))
 
 
 # ------------------------------------------------------------ streams

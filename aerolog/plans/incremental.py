@@ -1,14 +1,14 @@
 """Keeping the fact and marts current batch by batch, without full rebuilds.
 
-The fact store keeps each row's fingerprint, so a merge can apply the fact rule
-(newest landing, then greatest fingerprint) between stored and new versions. It
-is split into blocks of six hours, and a batch rewrites only the blocks its
-readings fall on. The daily mart is split by day. Every store switches to new
-files only once they are complete.
-
-A merge returns the stored version of every reading the batch mentions, whether
-the merge changed it or not: a batch that is replayed after a stop therefore
-updates the marts just as it would have the first time.
+Each store keeps what a batch changed in a folder of its own. The facts keep the
+versions that a batch landed; the newest landing wins when they are read, then
+the greatest fingerprint. The daily statistics keep counts of values, which a
+correction moves from one value to another, so percentiles follow without
+reading a day's facts again. The latest readings keep the winner of each group
+that a batch touched.
+
+A batch that comes again after a stop takes the same number, sees the stores as
+they were before it and replaces only what it wrote itself.
 """
 
 from __future__ import annotations
@@ -16,146 +16,121 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolog.operators.batches import Batches
 from aerolog.operators.joins import join_on_keys
 from aerolog.operators.ranking import latest_per_key
-from aerolog.operators.versioned import VersionedTable
 from aerolog.plans.facts import dq_flag, version_order
-from aerolog.plans.marts import city_daily
+from aerolog.plans.marts import DAILY_RANK_KEY, daily_from_counts, value_counts
 from aerolog.plans.staging import staged_readings
-from aerolog.schemas import DAILY_COLUMNS, FACT_COLUMNS, LATEST_COLUMNS, READING_KEY
+from aerolog.schemas import FACT_COLUMNS, LATEST_COLUMNS, READING_KEY
 
-STORE_COLUMNS = FACT_COLUMNS + ("record_hash",)
-DAILY_GROUP = ("city", "state", "pollutant_id", "day")
+VERSION_COLUMNS = FACT_COLUMNS + ("record_hash",)
 LATEST_GROUP = ("city", "state", "pollutant_id")
 
-
-def _semi(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    return join_on_keys(df, keys_df.select(*keys), keys, "left_semi")
-
-
-def _anti(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    return join_on_keys(df, keys_df.select(*keys), keys, "left_anti")
+_VALUES = "avg_value decimal(12,4), min_value decimal(12,4), max_value decimal(12,4)"
+VERSIONS = ("station string, city string, state string, country string, pollutant_id string, latitude decimal(10,6), "
+            f"longitude decimal(10,6), observed_at timestamp_ntz, {_VALUES}, ingested_at timestamp, dq_flag string, record_hash string")
+COUNTS = "city string, state string, pollutant_id string, day date, country string, avg_value decimal(12,4), _c bigint"
+WINNERS = f"city string, state string, country string, pollutant_id string, observed_at timestamp_ntz, {_VALUES}, station string"
 
 
 def batch_versions(raw_batch: DataFrame) -> DataFrame:
     """The winning version per reading key within a batch of raw rows."""
     staged = staged_readings(raw_batch).where(F.col("observed_at").isNotNull())
     kept = latest_per_key(staged, READING_KEY, version_order())
-    return kept.withColumn("dq_flag", dq_flag(F.col("avg_value"))).select(*STORE_COLUMNS)
-
-
-def _values(df: DataFrame, column) -> list[str]:
-    """Distinct parts a batch touches: one value per block of time."""
-    return [r[0] for r in df.select(column.cast("string")).distinct().collect()]
+    return kept.withColumn("dq_flag", dq_flag(F.col("avg_value"))).select(*VERSION_COLUMNS)
 
 
 class FactStore:
-    """The reading fact, maintained by merging batches."""
+    """The reading fact, maintained by adding the versions of each batch."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.block = F.concat_ws("-", F.to_date("observed_at"), F.floor(F.hour("observed_at") / 6))
-        self.table = VersionedTable(spark, path, self.block)
+        self.versions = Batches(spark, path, VERSIONS)
 
-    def exists(self) -> bool:
-        return self.table.exists()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The fact table, or what it was before a batch."""
+        return self._newest(self.versions.read(before)).select(*FACT_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """The fact table."""
-        return self.table.read().select(*FACT_COLUMNS)
+    def read_groups(self, groups: DataFrame, batch: int) -> DataFrame:
+        """The facts of some cities and pollutants after a batch."""
+        return self._newest(join_on_keys(self.versions.read(batch + 1), groups, LATEST_GROUP, "left_semi")).select(*FACT_COLUMNS)
 
-    def read_days(self, days: list[str]) -> DataFrame:
-        """The facts of some days."""
-        return self.table.read([f"{d}-{block}" for d in days for block in range(4)]).select(*FACT_COLUMNS)
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, READING_KEY, version_order())
 
-    def build(self, raw: DataFrame) -> None:
-        """Create the store from a whole raw log."""
-        self.table.replace(batch_versions(raw))
+    def merge(self, raw_batch: DataFrame, batch: int | None = None) -> DataFrame:
+        """Add new raw rows; returns the facts they mention, with what was read there before.
 
-    def merge(self, raw_batch: DataFrame) -> DataFrame:
-        """Merge new raw rows; returns what is now stored of every reading they mention."""
-        incoming = batch_versions(raw_batch).checkpoint()
-        blocks = _values(incoming, self.block)
-        if not self.exists():
-            self.table.replace(incoming)
-        elif blocks:
-            versions = self.table.read(blocks).select(*STORE_COLUMNS).unionByName(incoming)
-            self.table.replace(latest_per_key(versions, READING_KEY, version_order()).select(*STORE_COLUMNS), blocks)
-        return _semi(self.table.read(blocks), incoming, READING_KEY).checkpoint()
+        ``was_value`` and ``was_country`` are null where there was no value.
+        Only versions of the span of time that the batch covers are compared.
+        """
+        batch = self.versions.next() if batch is None else batch
+        self.versions.write(batch_versions(raw_batch), batch)
+        added = self.versions.read(batch + 1).where(F.col("batch") == batch)
+        first, last = added.agg(F.min("observed_at"), F.max("observed_at")).first()
+        span = F.col("observed_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz"))
+        earlier = self._newest(join_on_keys(self.versions.read(batch).where(span), added.select(*READING_KEY), READING_KEY, "left_semi"))
+        was = earlier.select(*READING_KEY, F.col("avg_value").alias("was_value"), F.col("country").alias("was_country"))
+        now = self._newest(earlier.unionByName(added)).select(*FACT_COLUMNS)
+        return join_on_keys(now, was, READING_KEY, "left").checkpoint()
 
 
 class DailyStore:
-    """The daily city statistics, recomputed per touched city-day."""
+    """The daily city statistics, as counts of values that are added and taken away."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, F.col("day"))
-
-    def exists(self) -> bool:
-        return self.table.exists()
+        self.counts = Batches(spark, path, COUNTS)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*DAILY_COLUMNS)
-
-    def build(self, fact: DataFrame) -> None:
-        self.table.replace(city_daily(fact))
-
-    def upsert(self, facts: FactStore, touched: DataFrame) -> DataFrame:
-        """Recompute the city-days that ``touched`` fact rows fall on; returns the table.
-
-        Groups left without readings disappear; untouched groups stay, and
-        untouched days aren't rewritten.
-        """
-        groups = (touched.select("city", "state", "pollutant_id",
-                                 F.to_date("observed_at").alias("day")).distinct().checkpoint())
-        days = _values(groups, F.col("day"))
-        if days:
-            readings = facts.read_days(days).withColumn("day", F.to_date("observed_at"))
-            fresh = city_daily(_semi(readings, groups, DAILY_GROUP).drop("day"))
-            kept = _anti(self.table.read(days), groups, DAILY_GROUP)
-            self.table.replace(kept.unionByName(fresh), days)
+        held = self.counts.read().groupBy(*DAILY_RANK_KEY, "country", "avg_value").agg(F.sum("_c").alias("_c"))
+        return daily_from_counts(held.where(F.col("_c") > 0))
+
+    def upsert(self, touched: DataFrame, batch: int | None = None) -> DataFrame:
+        """Count what a merge returned; returns the daily table."""
+        batch = self.counts.next() if batch is None else batch
+        was = touched.select(*READING_KEY, F.col("was_value").alias("avg_value"), F.col("was_country").alias("country"))
+        taken = value_counts(was).withColumn("_c", -F.col("_c"))
+        moved = value_counts(touched).unionByName(taken).groupBy(*DAILY_RANK_KEY, "country", "avg_value").agg(F.sum("_c").alias("_c"))
+        self.counts.write(moved.where(F.col("_c") != 0), batch)
         return self.read()
 
 
 class LatestStore:
     """The latest reading per city and pollutant, updated from touched facts.
 
-    A group's winner can only move when a touched row outranks it, or when
-    the winning reading itself is touched; only groups of the second kind are
-    recomputed from the stored fact.
+    A correction leaves a reading's place in time, so the winner of a group only
+    gives way to a newer reading, unless its value turns missing: then the
+    group's facts are read again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
+        self.winners = Batches(spark, path, WINNERS)
 
-    def exists(self) -> bool:
-        return self.table.exists()
+    def with_station(self, before: int | None = None) -> DataFrame:
+        """The winners with their stations. A group without a value has a row without one, which is left out."""
+        newest = latest_per_key(self.winners.read(before), LATEST_GROUP, (F.col("batch").desc(),))
+        return newest.where(F.col("avg_value").isNotNull()).drop("batch")
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*LATEST_COLUMNS)
+        return self.with_station().select(*LATEST_COLUMNS)
 
     @staticmethod
-    def _with_station(fact: DataFrame) -> DataFrame:
-        kept = latest_per_key(
-            fact.where(F.col("avg_value").isNotNull()), LATEST_GROUP,
-            (F.col("observed_at").desc(), F.col("station").asc_nulls_last()))
-        return kept.select(*LATEST_COLUMNS, "station")
-
-    def build(self, fact: DataFrame) -> None:
-        self.table.replace(self._with_station(fact))
-
-    def upsert(self, facts: FactStore, changed: DataFrame) -> DataFrame:
-        old = self.table.read()
-        groups = changed.select(*LATEST_GROUP).distinct()
-        # Groups whose current winner got a new version must be recomputed.
-        changed_keys = changed.select(*READING_KEY)
-        hit = _semi(old, changed_keys, READING_KEY).select(*LATEST_GROUP).distinct()
-        rescanned = self._with_station(_semi(facts.read(), hit, LATEST_GROUP))
-        # Elsewhere the old winner still stands unless a changed row outranks it.
-        candidates = (_anti(_semi(old, groups, LATEST_GROUP), hit, LATEST_GROUP)
-                      .unionByName(_anti(changed, hit, LATEST_GROUP).select(*old.columns)))
-        moved = self._with_station(candidates)
-        table = (_anti(old, groups, LATEST_GROUP).unionByName(moved)
-                 .unionByName(rescanned))
-        self.table.replace(table)
+    def _first(fact: DataFrame) -> DataFrame:
+        """The newest reading of each group, missing ones last, ties to the smallest station."""
+        return latest_per_key(fact, LATEST_GROUP, (F.col("avg_value").isNull(), F.col("observed_at").desc(),
+                                                   F.col("station").asc_nulls_last())).select(*LATEST_COLUMNS, "station")
+
+    def upsert(self, facts: FactStore, touched: DataFrame, batch: int | None = None) -> DataFrame:
+        """Update the groups that a merge touched; returns the latest table."""
+        batch = self.winners.next() if batch is None else batch
+        before = self.with_station(batch)
+        missing = touched.where(F.col("avg_value").isNull())
+        lost = join_on_keys(before, missing, READING_KEY, "left_semi").select(*LATEST_GROUP)
+        standing = join_on_keys(join_on_keys(before, touched, LATEST_GROUP, "left_semi"), touched, READING_KEY, "left_anti")
+        moved = join_on_keys(standing.unionByName(touched.select(*before.columns)), lost, LATEST_GROUP, "left_anti")
+        again = facts.read_groups(lost, batch).select(*before.columns)
+        self.winners.write(self._first(moved.unionByName(again)), batch)
         return self.read()
 
 

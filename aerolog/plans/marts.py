@@ -33,11 +33,20 @@ def city_daily(fact: DataFrame) -> DataFrame:
     count follow from the same counts, so a city-day of any size never has
     its raw rows sorted in one task.
     """
+    return daily_from_counts(value_counts(fact))
+
+
+def value_counts(fact: DataFrame) -> DataFrame:
+    """How often each value was read per city, pollutant and day (``_c``)."""
     rows = valued_facts(fact).select(
         "city", "state", "country", "pollutant_id",
         F.to_date("observed_at").alias("day"), "avg_value")
-    counted = rows.groupBy(*DAILY_RANK_KEY, "country", "avg_value").agg(
+    return rows.groupBy(*DAILY_RANK_KEY, "country", "avg_value").agg(
         F.count(F.lit(1)).alias("_c"))
+
+
+def daily_from_counts(counted: DataFrame) -> DataFrame:
+    """The daily statistics from counted values."""
     order = Window.partitionBy(*DAILY_RANK_KEY).orderBy(
         F.col("avg_value").asc(), F.col("country").asc_nulls_first())
     running = counted.select(

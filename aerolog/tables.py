@@ -15,6 +15,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    files, place = _hadoop(spark, path)
+    return files.exists(place)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none where it is missing."""
+    files, place = _hadoop(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
+
+
 # Tables large enough to be worth spreading over all cores when stored in
 # fewer files or row groups than there are cores, with a well-spread key.
 LARGE_TABLES = {"raw_observations": "record_hash", "api_pages": "page_id"}
@@ -67,14 +84,7 @@ class RawLog:
     def _appended_with_date(self) -> DataFrame | None:
         if not self.append_dir:
             return None
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.append_dir)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
-            return None
-        has_data = any(
-            st.getPath().getName().startswith("ingest_date=") for st in fs.listStatus(jvm_path)
-        )
-        if not has_data:
+        if not any(n.startswith("ingest_date=") for n in folder_names(self.spark, self.append_dir)):
             return None
         schema = T.StructType(RAW.fields + [T.StructField("ingest_date", T.DateType())])
         return self.spark.read.schema(schema).parquet(self.append_dir)

@@ -53,18 +53,18 @@ def test_marts_catch_up_after_a_stop_between_the_steps(spark, sf001, tmp_path):
     middle = raw.select(F.percentile_approx(F.unix_seconds("ingested_at"), 0.9)).first()[0]
     old, new = (raw.where(F.unix_seconds("ingested_at") <= middle), raw.where(F.unix_seconds("ingested_at") > middle))
     facts = FactStore(spark, f"{tmp_path}/fact")
-    marts = DailyStore(spark, f"{tmp_path}/daily"), LatestStore(spark, f"{tmp_path}/latest")
-    facts.merge(old)
-    for mart in marts:
-        mart.build(facts.read())
-    facts.merge(new)  # the run stops here, and the batch comes again
-    touched = facts.merge(new)
-    for mart in marts:
-        mart.upsert(facts, touched)
+    daily, latest = DailyStore(spark, f"{tmp_path}/daily"), LatestStore(spark, f"{tmp_path}/latest")
+    touched = facts.merge(old, 0)
+    daily.upsert(touched, 0)
+    latest.upsert(facts, touched, 0)
+    daily.upsert(facts.merge(new, 1), 1)  # the run stops here, and the batch comes again
+    touched = facts.merge(new, 1)
+    daily.upsert(touched, 1)
+    latest.upsert(facts, touched, 1)
     want = reading_facts(raw)
     assert same(facts.read(), want)
-    assert same(marts[0].read(), city_daily(want))
-    assert same(marts[1].read(), city_latest(want))
+    assert same(daily.read(), city_daily(want))
+    assert same(latest.read(), city_latest(want))
 
 
 def test_a_view_outside_the_days_selects_nothing(spark):
