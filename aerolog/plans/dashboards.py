@@ -77,6 +77,10 @@ def top_cities(average: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "state", "city", "avg_aqi")
 
 
+# Keys that the daily rows of one list value are spread over.
+SHARES = 32
+
+
 def _list_selects(values: F.Column, column: F.Column) -> F.Column:
     """A null list selects anything; otherwise the value must be a list element."""
     return values.isNull() | F.coalesce(F.array_contains(values, column), F.lit(False))
@@ -88,7 +92,9 @@ def dashboard_filter(daily: DataFrame, views: DataFrame) -> DataFrame:
     A view is looked up by the values of its first list (cities, states or
     pollutants), so daily rows meet only views that name their value; a view
     without lists meets every row, as it selects them all. The other lists and
-    the day range are checked on the pairs found.
+    the day range are checked on the pairs found. Each value is split over
+    ``SHARES`` keys by the rows' hash, so neither a large city nor the views
+    without lists gather their rows in one task.
     """
     lists = (("cities", "city"), ("states", "state"), ("pollutants", "pollutant_id"))
     chosen = F.lit("")
@@ -97,12 +103,13 @@ def dashboard_filter(daily: DataFrame, views: DataFrame) -> DataFrame:
         chosen = F.when(F.col(name).isNotNull(), column).otherwise(chosen)
         values = F.when(F.col(name).isNotNull(), F.array_distinct(F.array_compact(name))).otherwise(values)
     keyed = views.select("filter_id", "states", "cities", "pollutants", "day_from", "day_to",
-                         chosen.alias("_by"), F.explode(values).alias("_value"))
+                         chosen.alias("_by"), F.explode(values).alias("_value")).withColumn(
+        "_share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
     rows = daily.select("*", F.explode(F.array(
         F.struct(F.lit("").alias("_by"), F.lit("").alias("_value")),
         *[F.struct(F.lit(c).alias("_by"), F.col(c).alias("_value")) for _, c in lists])).alias("_k")).select(
-        *daily.columns, "_k.*")
-    selected = rows.join(keyed, ["_by", "_value"])
+        *daily.columns, "_k.*", F.pmod(F.xxhash64("city", "state", "pollutant_id", "day"), F.lit(SHARES)).alias("_share"))
+    selected = rows.join(keyed, ["_by", "_value", "_share"])
     for name, column in lists:
         selected = selected.where(_list_selects(F.col(name), F.col(column)))
     return selected.where((F.col("day_from").isNull() | (F.col("day") >= F.col("day_from")))

@@ -55,10 +55,13 @@ def absent_from(candidates: DataFrame, raw: DataFrame, batches: DataFrame | None
     Only log rows landed between the first and the last of the candidates'
     batch times can collide; that range reaches the Parquet scan before the
     anti join. ``batches`` may hold those times (``ingested_at``) where they
-    are known without computing the candidates.
+    are known without computing the candidates; rows landed at other times in
+    between are then dropped before their keys are shuffled.
     """
     first, last = (candidates if batches is None else batches).agg(F.min("ingested_at"), F.max("ingested_at")).first()
     keys = raw.select("record_hash", "ingested_at").where(F.col("ingested_at").between(F.lit(first), F.lit(last)))
+    if batches is not None:
+        keys = keys.join(batches.select("ingested_at").distinct(), "ingested_at", "left_semi")
     return candidates.join(keys, ["record_hash", "ingested_at"], "left_anti")
 
 

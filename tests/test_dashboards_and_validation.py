@@ -48,3 +48,16 @@ def test_validation_lists_every_problem(spark):
     assert got["gaps"] == {"missing_country", "missing_state", "missing_city", "missing_station",
                            "missing_pollutant_id", "unparsed_time", "unparsed_value",
                            "renamed_values", "unknown_key"}
+
+
+def test_rows_of_one_value_are_spread_over_many_keys(spark):
+    from aerolog.plans.dashboards import SHARES, dashboard_filter
+    daily = spark.range(4000).selectExpr(
+        "'X' AS city", "'S' AS state", "'C' AS country", "concat('P', id % 40) AS pollutant_id",
+        "date_add(date'2025-01-01', cast(id / 40 AS int)) AS day", "cast(1 AS decimal(16,8)) AS avg_value_day",
+        "cast(1 AS decimal(12,4)) AS p95_value_day", "1L AS n_obs")
+    views = spark.createDataFrame([(1, None, None, None, None, None), (2, None, ["X", "X"], None, None, None)],
+                                  "filter_id long, states array<string>, cities array<string>, pollutants array<string>, day_from date, day_to date")
+    assert dict(dashboard_filter(daily, views).groupBy("filter_id").count().collect()) == {1: 4000, 2: 4000}
+    shares = daily.selectExpr(f"pmod(xxhash64(city, state, pollutant_id, day), {SHARES}) AS share").groupBy("share").count()
+    assert shares.count() == SHARES and shares.agg({"count": "max"}).first()[0] < 4000 / SHARES * 2
