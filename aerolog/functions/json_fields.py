@@ -56,7 +56,8 @@ def typed_text(v: Column, key: str, text: Column) -> Column:
     and doubles render in exponent form and are written out plainly.
     """
     kind = F.schema_of_variant(field_variant(v, key))
-    return (F.when(kind.startswith("DECIMAL"), F.concat(text, F.lit(".0")))
+    # Whole numbers beyond 64 bits are decimals too, but had no fraction.
+    return (F.when(kind.startswith("DECIMAL") & text.rlike("^-?[0-9]{1,18}$"), F.concat(text, F.lit(".0")))
             .when(kind == "DOUBLE", _plain_decimal_text(text))
             .otherwise(text))
 

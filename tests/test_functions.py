@@ -130,3 +130,10 @@ def test_extracted_numbers_keep_their_trailing_zeros(spark):
     got = [tuple(r)[1:] for r in sorted(extract_fields(raw, ("record_hash",), ("avg_value", "min_value", "max_value", "latitude"))
                                         .collect())]
     assert got == [("12.50", "0.0001", "100", "-3.00"), ("12.5", " 1.0 ", None, None), ("7.00", None, None, None)]
+
+
+def test_whole_numbers_of_any_length_keep_their_text(spark):
+    sent = ["12345678901234567890123", "-9223372036854775809", "9223372036854775807", "12.0", "12", "12345678901234567890.50", "0.0001"]
+    raw = spark.createDataFrame([(str(i), '{"city": %s}' % n) for i, n in enumerate(sent)], "record_hash string, record string")
+    found = extract_fields(raw, keep=("record_hash",), fields=("city",)).orderBy("record_hash").collect()
+    assert [r.city for r in found] == sent
