@@ -50,6 +50,24 @@ def feed_timestamp(text: Column) -> Column:
     return canonical.try_cast("timestamp_ntz")
 
 
+# Times written in other readable ways: "T" before the time, short months and
+# days, no seconds, or a fraction of a second.
+LOOSE_TIME = (r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4})[ T]"
+              r"([0-9]{1,2}:[0-9]{1,2})(?:(:[0-9]{1,2})(?:\.[0-9]+)?)?\z")
+
+
+def loose_timestamp(text: Column) -> Column:
+    """Parse a reporting time that is written out in full, in any of the usual forms.
+
+    Missing seconds are 0 and fractions are cut off. The date must exist and the
+    time lie in 00:00:00..23:59:59; every other text is null.
+    """
+    date = F.regexp_replace(F.regexp_extract(text, LOOSE_TIME, 1), "^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", "$3-$2-$1")
+    seconds = F.regexp_extract(text, LOOSE_TIME, 3)
+    clock = F.concat(F.regexp_extract(text, LOOSE_TIME, 2), F.when(seconds == "", ":00").otherwise(seconds))
+    return F.when(text.rlike(LOOSE_TIME), F.concat_ws(" ", date, clock)).try_cast("timestamp_ntz")
+
+
 def exact_mean(col: Column | str, in_scale: int = 4, out_scale: int = 8) -> Column:
     """Mean of a decimal column rounded half away from zero, as an aggregate.
 

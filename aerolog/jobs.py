@@ -650,3 +650,47 @@ def pollutant_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Which pollutants rise and fall together in each city."""
     from aerolog.plans.neighbours import pollutant_correlation as plan
     return plan(_fact(spark, folder))
+
+
+def regional_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes of high readings that spread over neighbouring stations and successive hours."""
+    from aerolog.plans.regions import regional_episodes as plan
+    return plan(reading_facts(spark, folder), read_table(spark, folder, "severity_bands"))
+
+
+def daily_pollution_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated level per pollutant and day on a regular grid around the stations."""
+    from aerolog.plans.regions import daily_pollution_grid as plan
+    return plan(reading_facts(spark, folder))
+
+
+def city_trend_test(spark: SparkSession, folder: str) -> DataFrame:
+    """In which cities pollution rises or falls, with the significance."""
+    from aerolog.plans.regions import city_trend_test as plan
+    return plan(_fact(spark, folder))
+
+
+# ------------------------------------------------------------ corrections
+
+def replay_quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts won back from records whose time is readable in another form.
+
+    The fact table with them, its marts and the remaining quarantine are published.
+    """
+    from aerolog.plans.corrections import replay_quarantined
+    return replay_quarantined(_raw(spark, folder), Warehouse(spark, work_dir(spark, "replayed")))
+
+
+def retract_source(spark: SparkSession, folder: str, source: str = "aq-feed-mirror") -> DataFrame:
+    """Facts that came from a withdrawn source, with the versions that take over.
+
+    The log without the source, its withdrawn rows, the facts and marts are published.
+    """
+    from aerolog.plans.corrections import retract_source as retract
+    return retract(_raw(spark, folder), source, Warehouse(spark, work_dir(spark, "retracted")))
+
+
+def harmonise_names(spark: SparkSession, folder: str) -> DataFrame:
+    """All facts with one spelling for every place, station and pollutant; published with the marts."""
+    from aerolog.plans.corrections import harmonise_names as harmonise
+    return harmonise(_raw(spark, folder), Warehouse(spark, work_dir(spark, "harmonised")))

@@ -323,11 +323,8 @@ def exceedance_episodes(fact: DataFrame, pollutant: str = "PM2.5",
 
 def city_name_variants(fact: DataFrame) -> DataFrame:
     """City names that differ only in letter case or outer white space."""
-    trimmed = F.regexp_replace(F.col("city"), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
-    # Letters whose lower case would otherwise depend on their place or become two characters.
-    normalized = F.lower(F.translate(trimmed, "\u0130\u03a3", "i\u03c3"))
     per_text = (fact.where(F.col("city").isNotNull())
-                .groupBy(normalized.alias("normalized"), F.col("city").alias("variant"))
+                .groupBy(normalized_name(F.col("city")).alias("normalized"), F.col("city").alias("variant"))
                 .agg(F.count(F.lit(1)).alias("n_rows")))
     n_var = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return per_text.withColumn("_k", n_var).where(F.col("_k") >= 2).drop("_k")

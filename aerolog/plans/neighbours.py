@@ -24,7 +24,8 @@ def station_positions(fact: DataFrame) -> DataFrame:
     return kept.select(*STATION, F.col("latitude").cast("double").alias("lat"), F.col("longitude").cast("double").alias("lon"))
 
 
-def _distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def distance_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance along a great circle between two positions in degrees."""
     half = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2) + (
         F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2))
     return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
@@ -45,7 +46,7 @@ def nearby_stations(fact: DataFrame, radius_km: float = 10.0) -> DataFrame:
         around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
     different = ~F.struct(*STATION).eqNullSafe(F.struct(*[F.col(o).alias(s) for o, s in zip(OTHER, STATION, strict=True)]))
     return (placed.join(around, ["x", "y", "z"]).where(different)
-            .withColumn("km", _distance_km(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon")))
+            .withColumn("km", distance_km(F.col("lat"), F.col("lon"), F.col("near_lat"), F.col("near_lon")))
             .where(F.col("km") <= math.nextafter(radius_km, math.inf)).select(*STATION, *OTHER, "km"))
 
 
