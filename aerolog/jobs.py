@@ -596,6 +596,18 @@ def city_latest_history(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, plan(_staged(spark, folder)), "city_latest_history")
 
 
+def appended_latest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The same history kept as a growing table: built before the busiest batch, then added to from there on."""
+    from aerolog.plans.history import LatestHistory
+    from aerolog.plans.incremental import busiest_batch
+    raw = _raw(spark, folder)
+    since = busiest_batch(raw)
+    history = LatestHistory(spark, work_dir(spark, "latest-history"))
+    history.append(raw.where(raw["ingested_at"] < since))
+    history.append(raw.where(raw["ingested_at"] >= since))
+    return history.read()
+
+
 def daily_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How late and corrected readings changed each daily mean after the day."""
     from aerolog.plans.history import daily_revisions as plan

@@ -15,34 +15,32 @@ from pyspark.sql import functions as F
 
 from aerolog.operators.joins import join_on_keys
 
-# Times are whole seconds since 1970; 2^33 lies in the year 2242.
-LEVELS = 33
-FOREVER = 1 << LEVELS
 
-
-def _blocks(start: str, end: str):
+def _blocks(start: str, end: str, levels: int):
     """The aligned blocks that make up [start, end), at most two of each length."""
     first = f"shiftright({start} + shiftleft(1L, k) - 1, k)"
     last = f"shiftright({end}, k)"
-    return F.expr(f"""flatten(transform(sequence(0, {LEVELS}), k -> array_compact(array(
+    return F.expr(f"""flatten(transform(sequence(0, {levels}), k -> array_compact(array(
         if({first} < {last} and {first} % 2 = 1, struct(k as level, {first} as block), null),
         if({first} < {last} and {last} % 2 = 1, struct(k as level, {last} - 1 as block), null)))))""")
 
 
-def best_over_time(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+def best_over_time(rows: DataFrame, group: Sequence[str], levels: int) -> DataFrame:
     """The smallest ``candidate`` of each group from every moment at which its set of intervals changes.
 
-    ``rows`` has the group's columns, ``start`` and ``end`` (seconds; a null end
-    is open) and ``candidate``, an orderable value. Returns the group, ``at``
-    and ``candidate``, which is null while no interval holds.
+    ``rows`` has the group's columns, ``start`` and ``end`` (whole numbers from 0
+    to below ``2 ** levels``; a null end is open) and ``candidate``, an orderable
+    value. Returns the group, ``at`` and ``candidate``, which is null while no
+    interval holds.
     """
-    spans = (rows.withColumn("end", F.coalesce("end", F.lit(FOREVER))).groupBy(*group, "start", "end")
+    forever = 1 << levels
+    spans = (rows.withColumn("end", F.coalesce("end", F.lit(forever))).groupBy(*group, "start", "end")
              .agg(F.min("candidate").alias("candidate")))
-    best = (spans.select(*group, "candidate", F.inline(_blocks("start", "end")))
+    best = (spans.select(*group, "candidate", F.inline(_blocks("start", "end", levels)))
             .groupBy(*group, "level", "block").agg(F.min("candidate").alias("candidate")))
     moments = (spans.select(*group, F.explode(F.array("start", "end")).alias("at"))
-               .where(F.col("at") < FOREVER).distinct())
-    asked = (moments.select("*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS))).alias("level"))
+               .where(F.col("at") < forever).distinct())
+    asked = (moments.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level"))
              .withColumn("block", F.expr("shiftright(at, level)")))
     return (join_on_keys(asked, best, (*group, "level", "block"), "left")
             .groupBy(*group, "at").agg(F.min("candidate").alias("candidate")))

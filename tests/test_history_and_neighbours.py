@@ -38,7 +38,7 @@ def landed(spark, *items):
 def test_best_over_time_matches_looking_at_every_moment(spark):
     spans = [("g", 3, 9, 5), ("g", 4, 6, 1), ("g", 8, 20, 2), ("g", 30, None, 7), ("g", 31, 33, 7), (None, 0, 1, 3),
              (None, 1, 2, 3), (None, 5, 1 << 20, 9)]
-    got = best_over_time(spark.createDataFrame(spans, "k string, start long, end long, candidate int"), ["k"]).collect()
+    got = best_over_time(spark.createDataFrame(spans, "k string, start long, end long, candidate int"), ["k"], 21).collect()
     want = {}
     for k in ("g", None):
         mine = [s for s in spans if s[0] == k]
@@ -90,6 +90,27 @@ def test_an_older_reading_takes_over_when_the_latest_turns_missing(spark):
     assert minutes == [(5, 0, 15), (7, 15, 45), (5, 45, 60)]
 
 
+def test_batches_within_a_second_stay_apart(spark):
+    from aerolog.plans.history import city_latest_history
+    from aerolog.plans.staging import staged_readings
+    log = landed(spark, (0, {"avg_value": "5"}), (0.001, {"avg_value": "4"}), (0.002, {"avg_value": "6"}))
+    rows = sorted(city_latest_history(staged_readings(log)).collect(), key=lambda r: r.valid_from)
+    assert [int(r.avg_value) for r in rows] == [5, 4, 6] and rows[0].valid_to == rows[1].valid_from < rows[2].valid_from
+
+
+def test_a_growing_history_equals_a_rebuilt_one(spark, sf001, tmp_path):
+    from aerolog.plans.history import LatestHistory
+    raw = read_table(spark, sf001, "raw_observations")
+    first, second = raw.select(F.percentile_approx(F.unix_seconds("ingested_at"), [0.5, 0.9])).first()[0]
+    at = F.unix_seconds("ingested_at")
+    parts = raw.where(at <= first), raw.where((at > first) & (at <= second)), raw.where(at > second)
+    history = LatestHistory(spark, str(tmp_path))
+    for part in (0, 1, 1, 2):  # the second part comes again, as after a stop
+        history.append(parts[part], part)
+    rebuilt = jobs.city_latest_history(spark, sf001)
+    assert same(history.read(), rebuilt) and rebuilt.where("valid_to is null").count() > 0
+
+
 def test_values_under_other_names_are_recovered(spark, sf001):
     hour = "03-11-2025 {:02d}:00:00".format
     log = landed(spark, (0, {"last_update": hour(1), "pollutant_avg": "12.5", "min_value": "3"}),
