@@ -126,6 +126,21 @@ def _fields(file) -> tuple[dict[str, str], int]:
     return out, size
 
 
+def _fits(payload: bytes, digest: str) -> bool:
+    """Whether a payload has its digest, in base32 or hexadecimal, SHA-1 where no algorithm is named.
+
+    Digests of other algorithms or forms can't be judged and pass.
+    """
+    algorithm, _, value = digest.rpartition(":")
+    algorithm = algorithm.lower().replace("-", "") or "sha1"
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(algorithm, payload).digest()
+    forms = {len(form): form for form in (found.hex(), base64.b32encode(found).decode().rstrip("=").lower())}
+    value = value.rstrip("=").lower()
+    return forms.get(len(value), value) == value
+
+
 def _record(file, wanted, payloads: bool) -> tuple[tuple | None, int] | None:
     """The next record's row, if wanted, and how many bytes of its block are left; None at the end.
 
@@ -153,7 +168,7 @@ def _record(file, wanted, payloads: bool) -> tuple[tuple | None, int] | None:
         size = int(http.get("content-length", left))
     if payloads and values["record_type"] != "revisit":
         payload, left = file.read(left), 0
-        if values["payload_digest"] and values["payload_digest"] != _sha1(payload):
+        if values["payload_digest"] and not _fits(payload, values["payload_digest"]):
             raise ValueError(f"payload of {values['record_id']} doesn't have its digest")
     return (*values.values(), size, payload), left
 
