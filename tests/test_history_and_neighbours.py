@@ -14,7 +14,7 @@ from aerolog import jobs
 from aerolog.operators.timeline import best_over_time
 from aerolog.plans.facts import reading_facts
 from aerolog.plans.incremental import FactStore, LatestStore
-from aerolog.plans.neighbours import nearby_station_bias, nearby_stations
+from aerolog.plans.neighbours import nearby_station_bias, nearby_stations, pollutant_correlation
 from aerolog.plans.upkeep import compact_log, repaired_facts
 from aerolog.schemas import FACT_COLUMNS, RAW
 from aerolog.streaming.streams import alert_on_bands
@@ -157,3 +157,13 @@ def test_neighbours_and_bias_match_comparing_all_stations(spark):
                 pairs[a[2], a[3]].append((a[7] - b[7], b[2]))
     got = {(r.station, r.pollutant_id): (r.n_pairs, r.n_neighbours, r.mean_difference) for r in nearby_station_bias(fact).collect()}
     assert got == {k: (len(v), len({n for _, n in v}), round(sum(d for d, _ in v) / len(v), 8)) for k, v in pairs.items()}
+
+
+def test_pollutants_that_never_vary_have_no_correlation(spark):
+    values = {"CO": (1, 2, 4), "NH3": (2, 4, 8), "NO2": (5, 5, 5), "SO2": (9, 6, 0)}  # made-up hourly readings
+    fact = spark.createDataFrame([("S", "X", None, p, T0 + datetime.timedelta(hours=h), Decimal(v))
+                                  for p, row in values.items() for h, v in enumerate(row)],
+                                 "state string, city string, station string, pollutant_id string, observed_at timestamp_ntz, avg_value decimal(12,4)")
+    got = {(r.pollutant_a, r.pollutant_b): (r.n_pairs, r.correlation) for r in pollutant_correlation(fact).collect()}
+    assert got == {("CO", "NH3"): (3, 1.0), ("CO", "NO2"): (3, None), ("CO", "SO2"): (3, -1.0), ("NH3", "NO2"): (3, None),
+                   ("NH3", "SO2"): (3, -1.0), ("NO2", "SO2"): (3, None)}
