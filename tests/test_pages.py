@@ -90,3 +90,11 @@ def test_poll_page_anomalies(spark):
     # Poll 1's pages all start at station S0, so 3 of its 5 records repeat.
     assert got == {1: (4, 0, 1, 5, 3, False), 2: (2, 0, 0, 2, 1, False),
                    3: (2, 1, 0, 0, 0, True)}
+
+
+def test_long_pages_reach_python_a_few_at_a_time(spark, capsys):
+    pages = _pages(spark, {1: [_body(2), _body(1)]})
+    records = unnest_page_records(pages)
+    records.explain()
+    plan = capsys.readouterr().out
+    assert records.count() == 3 and "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
