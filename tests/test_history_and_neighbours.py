@@ -14,7 +14,7 @@ from aerolog import jobs
 from aerolog.operators.timeline import best_over_time
 from aerolog.plans.facts import reading_facts
 from aerolog.plans.incremental import FactStore, LatestStore
-from aerolog.plans.neighbours import nearby_station_bias, nearby_stations, pollutant_correlation
+from aerolog.plans.neighbours import OTHER, STATION, Surroundings, nearby_station_bias, nearby_stations, pollutant_correlation
 from aerolog.plans.upkeep import compact_log, repaired_facts
 from aerolog.schemas import FACT_COLUMNS, RAW
 from aerolog.streaming.streams import alert_on_bands
@@ -167,3 +167,17 @@ def test_pollutants_that_never_vary_have_no_correlation(spark):
     got = {(r.pollutant_a, r.pollutant_b): (r.n_pairs, r.correlation) for r in pollutant_correlation(fact).collect()}
     assert got == {("CO", "NH3"): (3, 1.0), ("CO", "NO2"): (3, None), ("CO", "SO2"): (3, -1.0), ("NH3", "NO2"): (3, None),
                    ("NH3", "SO2"): (3, -1.0), ("NO2", "SO2"): (3, None)}
+
+
+def test_readings_are_not_repeated_for_every_neighbour(spark):
+    # Sixty made-up stations on one spot, each with one reading at a time of its own but for the last two.
+    fact = spark.createDataFrame([("S", "X", f"{i:02d}", "CO", Decimal("20.5"), Decimal("80.5"), T0 + datetime.timedelta(hours=min(i, 58)), Decimal(i))
+                                  for i in range(60)],
+                                 "state string, city string, station string, pollutant_id string, latitude decimal(10,6),"
+                                 "longitude decimal(10,6), observed_at timestamp_ntz, avg_value decimal(12,4)")
+    around = Surroundings(fact, 10.0)
+    others = fact.selectExpr("state near_state", "city near_city", "station near_station", "observed_at")
+    assert around.placed(fact.drop("latitude"), around.stations, STATION).count() == 60
+    assert around.placed(others, around.seen_from(), OTHER).count() == 60
+    got = {(r.station, r.n_pairs, r.n_neighbours, r.mean_difference) for r in nearby_station_bias(fact).collect()}
+    assert got == {("58", 1, 1, Decimal(-1)), ("59", 1, 1, Decimal(1))}
