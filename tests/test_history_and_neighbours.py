@@ -181,3 +181,21 @@ def test_readings_are_not_repeated_for_every_neighbour(spark):
     assert around.placed(others, around.seen_from(), OTHER).count() == 60
     got = {(r.station, r.n_pairs, r.n_neighbours, r.mean_difference) for r in nearby_station_bias(fact).collect()}
     assert got == {("58", 1, 1, Decimal(-1)), ("59", 1, 1, Decimal(1))}
+
+
+def test_adding_to_histories_reads_each_record_once(spark, tmp_path):
+    from aerolog.plans.history import LatestHistory
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(record):
+        read.add(1)
+        return record
+
+    log = landed(spark, (0, {"avg_value": "5"}), (1, {"avg_value": "4"}), (2, {"avg_value": "6"})).withColumn("record", counted("record"))
+    history = LatestHistory(spark, f"{tmp_path}/history")
+    history.append(log)
+    assert history.read().count() == 3 and read.value == 3
+    bands = spark.createDataFrame([("Good", 1, Decimal(0), None)], "band string, band_order int, lower_bound decimal(12,4), upper_bound decimal(12,4)")
+    alert_on_bands(spark, log, 0, bands, FactStore(spark, f"{tmp_path}/facts"), LatestStore(spark, f"{tmp_path}/latest"), f"{tmp_path}/alerts")
+    assert spark.read.parquet(f"{tmp_path}/alerts/*").count() == 1 and read.value == 6
